@@ -124,6 +124,15 @@ class Periods:
         rel = c - _lit(self.start)
         return F.when(self.in_range(c), c - F.pmod(rel, _lit(self.step)))
 
+    # The same labelling interface as HourlyRuns, so windowed metrics accept either.
+    is_single = False
+
+    def run_of(self, c: Column) -> Column:
+        return self.start_of(c)
+
+    def run_time_column(self) -> Column:
+        return self.starts_column()
+
     def day_of(self, c: Column) -> Column:
         """UTC date of the period holding ``c`` (for daily periods)."""
         return epoch_day(self.start_of(c))

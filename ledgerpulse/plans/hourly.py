@@ -111,8 +111,8 @@ def owner_activity_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataF
     return _finish(joined, runs, order, ["create_user_id", "created_quanzi", "invited_users"], tz)
 
 
-def circle_class_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
-    """Per circle class: new circles with a real member, their owners and real members."""
+def circle_class_rows(t: Tables, runs: HourlyRuns) -> DataFrame:
+    """Every class once per run, with its new circles, owners and real members."""
     spine = _spine(
         t.circle_classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")), runs
     )
@@ -121,8 +121,13 @@ def circle_class_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFra
         "run_time", "class_id", "class_name",
         _zero("quanzi_num"), _zero("quanzhu_num"), _zero("quanzi_users"),
     )
+    return joined
+
+
+def circle_class_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
+    """Per circle class: new circles with a real member, their owners and real members."""
     cols = ["class_id", "class_name", "quanzi_num", "quanzhu_num", "quanzi_users"]
-    return _finish(joined, runs, [F.col("class_id").asc_nulls_first()], cols, tz)
+    return _finish(circle_class_rows(t, runs), runs, [F.col("class_id").asc_nulls_first()], cols, tz)
 
 
 def used_category_names(t: Tables) -> DataFrame:
@@ -131,8 +136,8 @@ def used_category_names(t: Tables) -> DataFrame:
     return t.charge_categories.join(used, "id", "left_semi").select("name").distinct()
 
 
-def charge_category_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
-    """Per category name ever used: charges and recording users entered in the hour."""
+def charge_category_rows(t: Tables, runs: HourlyRuns) -> DataFrame:
+    """Every used category name once per run, with its charges and recording users."""
     spine = _spine(used_category_names(t), runs)
     m = A.charges_by_category(t, runs).select(
         F.col("run_time").alias("m_run_time"), F.col("name").alias("m_name"), "charge_num", "charge_users"
@@ -140,6 +145,12 @@ def charge_category_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> Data
     joined = spine.join(
         m, (F.col("run_time") == F.col("m_run_time")) & (F.col("name") == F.col("m_name")), "left"
     ).select("run_time", "name", _zero("charge_num"), _zero("charge_users"))
+    return joined
+
+
+def charge_category_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
+    """Per category name ever used: charges and recording users entered in the hour."""
+    joined = charge_category_rows(t, runs)
     return _finish(joined, runs, [F.col("name").asc_nulls_first()], ["name", "charge_num", "charge_users"], tz)
 
 

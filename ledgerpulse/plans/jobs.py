@@ -18,12 +18,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.windows import HOUR, HourlyRuns
+from ..functions.windows import HOUR, HourlyRuns, Periods
 from ..operators import activity as A
 from ..operators import attribution as R
 from ..sources.sinks import TableStore
 from ..sources.tables import Tables, load_tables
+from . import audits as V
+from . import calendar as C
 from . import hourly, referrals
+from . import profiles as P
 
 
 def extract_clock(t: Tables) -> int:
@@ -285,3 +288,145 @@ def native_app_users(spark: SparkSession, path: str) -> DataFrame:
 def owner_charged_circles(spark: SparkSession, path: str) -> DataFrame:
     return A.owner_charged_circles(load_tables(spark, path))
 
+
+
+# --- calendar reports (default: the week ending at the extract clock) --------
+
+def _days(t: Tables, first_day, last_day) -> Periods:
+    if first_day is None or last_day is None:
+        d0, d1 = extract_days(t)
+        first_day = d0 if first_day is None else first_day
+        last_day = d1 if last_day is None else last_day
+    return Periods.days(first_day, last_day)
+
+
+def _hours(t: Tables, start_hour, end_hour, span: int = 168) -> Periods:
+    end = extract_clock(t) if end_hour is None else int(end_hour)
+    start = end - span * HOUR if start_hour is None else int(start_hour)
+    return Periods.hours(start, end)
+
+
+def _daily(build, spark: SparkSession, path: str, first_day, last_day) -> DataFrame:
+    t = load_tables(spark, path)
+    return build(t, _days(t, first_day, last_day))
+
+
+def daily_charge_category_report(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per UTC day and category name ever used: charges and recording users entered that day."""
+    return _daily(C.daily_charge_category_report, spark, path, first_day, last_day)
+
+
+def daily_circle_class_report(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per UTC day and class: new circles with a real member, their owners and real members."""
+    return _daily(C.daily_circle_class_report, spark, path, first_day, last_day)
+
+
+def daily_channel_cohort_conversion(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per registration day and channel: new real members and their native-app conversion rate."""
+    return _daily(C.daily_channel_cohort_conversion, spark, path, first_day, last_day)
+
+
+def daily_native_app_users(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per UTC day: native-app users, all session users and native sessions."""
+    return _daily(C.daily_native_app_users, spark, path, first_day, last_day)
+
+
+def registration_cohort_charge_activation(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per registration day and channel: registered users and those charging within a week."""
+    return _daily(C.registration_cohort_charge_activation, spark, path, first_day, last_day)
+
+
+def late_charge_entry_by_day(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per entry day: back-dated, future-dated and undated charges."""
+    return _daily(C.late_charge_entry_by_day, spark, path, first_day, last_day)
+
+
+def daily_user_activity(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per UTC day and user: circles founded and joined, live charges and first-touch invitees."""
+    return _daily(C.daily_user_activity, spark, path, first_day, last_day)
+
+
+def daily_owner_activity(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per UTC day and owner: live circles created and credited new real members."""
+    return _daily(C.daily_owner_activity, spark, path, first_day, last_day)
+
+
+def class_daily_charge_average(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Per class and UTC day: active circles, charges per circle and mean real members."""
+    return _daily(C.class_daily_charge_average, spark, path, first_day, last_day)
+
+
+def hourly_activity_series(spark: SparkSession, path: str, start_hour=None, end_hour=None) -> DataFrame:
+    """Per clock hour (default: the week before the extract clock): the growth series."""
+    t = load_tables(spark, path)
+    return C.hourly_activity_series(t, _hours(t, start_hour, end_hour))
+
+
+MINI_PROGRAM_CHANNELS = ("mini_program",)
+
+
+def mini_program_app_reflow(spark: SparkSession, path: str, channels=MINI_PROGRAM_CHANNELS,
+                            start_hour=None, end_hour=None) -> DataFrame:
+    """Per sign-up hour: real members from mini-program channels and those who later opened the app."""
+    t = load_tables(spark, path)
+    return C.mini_program_app_reflow(t, channels, _hours(t, start_hour, end_hour))
+
+
+# --- all-time profiles and audits --------------------------------------------
+
+def _all_time(build, spark: SparkSession, path: str) -> DataFrame:
+    return build(load_tables(spark, path))
+
+
+def circle_activity_summary(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.circle_activity_summary, spark, path)
+
+
+def owner_all_time_summary(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.owner_all_time_summary, spark, path)
+
+
+def user_profile_summary(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.user_profile_summary, spark, path)
+
+
+def category_share_by_class(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.category_share_by_class, spark, path)
+
+
+def channel_invite_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.channel_invite_matrix, spark, path)
+
+
+def invitee_app_conversion_by_inviter(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.invitee_app_conversion_by_inviter, spark, path)
+
+
+def circle_size_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.circle_size_histogram, spark, path)
+
+
+def charge_split_participation(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.charge_split_participation, spark, path)
+
+
+def top_inviters(spark: SparkSession, path: str, k: int = 100) -> DataFrame:
+    return P.top_inviters(load_tables(spark, path), k)
+
+
+def referral_tier_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.referral_tier_by_channel, spark, path)
+
+
+def creator_referral_tiers(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.creator_referral_tiers, spark, path)
+
+
+def boundary_loss_audit(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(P.boundary_loss_audit, spark, path)
+
+
+def input_load_validation(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Load the eight tables with declared types (failing on a mismatch) and store the problem counts."""
+    t = load_tables(spark, path)
+    return TableStore(spark, store).publish(V.input_load_validation(t), "input_load_validation")

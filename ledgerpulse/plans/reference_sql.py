@@ -12,7 +12,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_PARTS = {"clock": "_clock.sql", "tiers": "_tiers.sql"}
+_PARTS = {"clock": "_clock.sql", "tiers": "_tiers.sql", "days": "_days.sql", "hours": "_hours.sql",
+          "credited": "_credited.sql"}
 REFRESH_REPORTS = [
     "user_activity_report", "owner_activity_report", "circle_class_report",
     "charge_category_report", "channel_conversion_report",

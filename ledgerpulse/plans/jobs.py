@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from ..functions.windows import HOUR, HourlyRuns, Periods
 from ..operators import activity as A
 from ..operators import attribution as R
+from ..operators import graphs as G
+from ..operators import sketches as S
+from ..session import ensure_checkpoint_dir
 from ..sources.sinks import TableStore
 from ..sources.tables import Tables, load_tables
 from . import audits as V
@@ -430,3 +433,58 @@ def input_load_validation(spark: SparkSession, path: str, store: str | None = No
     """Load the eight tables with declared types (failing on a mismatch) and store the problem counts."""
     t = load_tables(spark, path)
     return TableStore(spark, store).publish(V.input_load_validation(t), "input_load_validation")
+
+
+# --- graph jobs ---------------------------------------------------------------
+
+def _graph_ready(spark: SparkSession) -> None:
+    """Use the cluster's checkpoint folder; default to one under the shared warehouse folder."""
+    ensure_checkpoint_dir(spark, TableStore(spark).path("_checkpoints"))
+
+
+def referral_depth_unbounded(spark: SparkSession, path: str) -> DataFrame:
+    """Every real user in the first-touch referral forest with its root and depth (no depth limit)."""
+    _graph_ready(spark)
+    return G.referral_depths(load_tables(spark, path).memberships)
+
+
+def referral_tree_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per root referrer: direct referrals, tree size and depth of the whole tree."""
+    _graph_ready(spark)
+    return G.referral_tree_summary(G.referral_depths(load_tables(spark, path).memberships))
+
+
+def circle_co_membership_components(spark: SparkSession, path: str) -> DataFrame:
+    """Communities of real users connected through shared circles."""
+    _graph_ready(spark)
+    return G.co_membership_components(load_tables(spark, path).memberships)
+
+
+def invite_influence_rank(spark: SparkSession, path: str) -> DataFrame:
+    """Damped random-walk influence rank over the invitation graph."""
+    _graph_ready(spark)
+    return G.influence_rank(load_tables(spark, path).memberships)
+
+
+# --- approximate aggregates ----------------------------------------------------
+
+def approx_hourly_charging_users(spark: SparkSession, path: str, start_hour=None, end_hour=None) -> DataFrame:
+    """Per clock hour (default: the week before the extract clock): estimated charging users."""
+    t = load_tables(spark, path)
+    return S.approx_hourly_charging_users(t, _hours(t, start_hour, end_hour))
+
+
+def approx_distinct_users_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return S.approx_distinct_users_by_channel(load_tables(spark, path))
+
+
+def approx_charge_lag_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return S.approx_charge_lag_quantiles(load_tables(spark, path))
+
+
+def approx_top_chargers(spark: SparkSession, path: str, start_time=None, end_time=None, k: int = 100) -> DataFrame:
+    """Top ``k`` users by live charges entered in a range (default: the week before the extract clock)."""
+    t = load_tables(spark, path)
+    end = extract_clock(t) if end_time is None else int(end_time)
+    start = end - 7 * 86400 if start_time is None else int(start_time)
+    return S.top_chargers(t, start, end, k)

@@ -24,6 +24,16 @@ from ..operators import attribution as R
 from ..operators import graphs as G
 from ..operators import sketches as S
 from ..session import ensure_checkpoint_dir
+from ..streaming.reports import (
+    stream_category_hourly_counts,
+    stream_channel_signups_hourly,
+    stream_charge_upsert,
+    stream_circle_class_hourly,
+    stream_first_native_session,
+    stream_hourly_active_users,
+    stream_membership_upsert,
+    stream_new_member_conversion,
+)
 from ..sources.sinks import TableStore
 from ..sources.tables import Tables, load_tables
 from . import audits as V
@@ -32,6 +42,13 @@ from . import hourly, referrals
 from . import profiles as P
 
 
+STREAMING_JOBS = [
+    stream_category_hourly_counts, stream_channel_signups_hourly, stream_circle_class_hourly,
+    stream_hourly_active_users, stream_first_native_session, stream_membership_upsert,
+    stream_charge_upsert, stream_new_member_conversion,
+]
+
+
 def extract_clock(t: Tables) -> int:
     """Top of the hour after the newest ``charges.add_time`` (one small aggregate)."""
     newest = t.charges.agg(F.max("add_time")).first()[0]
@@ -488,3 +505,4 @@ def approx_top_chargers(spark: SparkSession, path: str, start_time=None, end_tim
     end = extract_clock(t) if end_time is None else int(end_time)
     start = end - 7 * 86400 if start_time is None else int(start_time)
     return S.top_chargers(t, start, end, k)
+

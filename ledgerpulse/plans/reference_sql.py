@@ -1,6 +1,7 @@
 """Plain SQL statements of what the batch queries return, for cross-checking.
 
-Each ``sql/<query>.sql`` file states one query's result over views named
+Each ``sql/<query>.sql`` file (streaming reports: ``streaming/sql``) states
+one query's result -- for a stream, its final state -- over views named
 after the raw tables, in a portable SQL dialect (it runs on DuckDB and is
 close to Spark SQL).  They use the extract clock of :mod:`.jobs` as the run
 time.  Tests run them on another engine and compare results row for row;
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+STREAM_SQL_DIR = Path(__file__).parent.parent / "streaming" / "sql"
 _PARTS = {"clock": "_clock.sql", "tiers": "_tiers.sql", "days": "_days.sql", "hours": "_hours.sql",
           "credited": "_credited.sql"}
 REFRESH_REPORTS = [
@@ -32,6 +34,8 @@ def sql_for(name: str, as_of: int | None = None) -> str:
             f"SELECT '{n}' AS report, count(*)::BIGINT AS row_count FROM ({sql_for(n, as_of)}) AS q{i}"
             for i, n in enumerate(REFRESH_REPORTS)
         )
+    if (STREAM_SQL_DIR / f"{name}.sql").exists():
+        return (STREAM_SQL_DIR / f"{name}.sql").read_text().strip()
     parts = {k: _read(v) for k, v in _PARTS.items()}
     if as_of is not None:
         parts["clock"] = f"clock AS (SELECT CAST({int(as_of)} AS BIGINT) AS as_of)"
@@ -40,4 +44,5 @@ def sql_for(name: str, as_of: int | None = None) -> str:
 
 def available() -> list[str]:
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
-    return names + ["hourly_refresh"]
+    streams = sorted(p.stem for p in STREAM_SQL_DIR.glob("*.sql"))
+    return names + streams + ["hourly_refresh"]

@@ -39,6 +39,7 @@ from ..sources.tables import Tables, load_tables
 from . import audits as V
 from . import calendar as C
 from . import hourly, referrals
+from . import models as M
 from . import profiles as P
 
 
@@ -506,3 +507,19 @@ def approx_top_chargers(spark: SparkSession, path: str, start_time=None, end_tim
     start = end - 7 * 86400 if start_time is None else int(start_time)
     return S.top_chargers(t, start, end, k)
 
+
+
+# --- model-based reports --------------------------------------------------------
+
+def app_conversion_propensity(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
+    """Per registered user: modelled probability of ever using the native app."""
+    t = load_tables(spark, path)
+    return M.app_conversion_propensity(t, _as_of(t, as_of))
+
+
+def hourly_charge_forecast(spark: SparkSession, path: str, cutoff: int | None = None) -> DataFrame:
+    """Next-day charges per hour and category name (default cutoff: start of the extract's last day)."""
+    t = load_tables(spark, path)
+    if cutoff is None:
+        cutoff = ((extract_clock(t) - 1) // 86400) * 86400
+    return M.hourly_charge_forecast(t, int(cutoff))

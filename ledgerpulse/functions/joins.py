@@ -1,0 +1,29 @@
+"""Join helpers: broadcast a small side only after checking that it is small.
+
+A broadcast copies one side of a join to every executor, so it is only safe
+for a side whose size is known to stay small.  The category and class lists
+are such tables in practice, but nothing in the data guarantees it, so the
+helper counts at most ``max_rows + 1`` rows (a short, early-stopping scan) and
+hints the broadcast only below the bound.  Beyond it the join is left to
+Spark's own size estimate and adaptive execution, which pick a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that may be broadcast explicitly.  A row of the
+# dimension tables is an id and a short name, so this bound keeps the copy to
+# a few megabytes per executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, unchanged otherwise."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..functions.windows import HourlyRuns
 from ..sources.tables import Tables
 from .attribution import first_memberships
@@ -143,7 +144,7 @@ def new_circles_by_class(t: Tables, runs: HourlyRuns) -> DataFrame:
 
     Deleted circles count; members count whenever they joined.
     """
-    classes = F.broadcast(t.circle_classes.select(F.col("id").alias("cate_class_id")).distinct())
+    classes = broadcast_if_small(t.circle_classes.select(F.col("id").alias("cate_class_id")).distinct())
     new = _windowed(t.circles, "create_time", runs).join(classes, "cate_class_id", "left_semi")
     real = t.memberships.filter(F.col("is_dummy") == 0).select(
         "account_id", F.col("user_id").alias("member_id")
@@ -165,7 +166,7 @@ def charges_by_category(t: Tables, runs: HourlyRuns) -> DataFrame:
 
     Deleted charges count.  Categories sharing a name merge; NULL is one group.
     """
-    cats = F.broadcast(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
+    cats = broadcast_if_small(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
     return (
         _windowed(t.charges, "add_time", runs)
         .select("run_time", "cate_fid", "charge_id", "user_id")

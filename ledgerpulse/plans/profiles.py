@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..operators import activity as A
 from ..operators import attribution as R
 from ..sources.tables import Tables
@@ -117,8 +118,8 @@ def user_profile_summary(t: Tables) -> DataFrame:
 
 def category_share_by_class(t: Tables) -> DataFrame:
     """Per class and category name: live charges and their share of the class's categorized charges."""
-    classes = F.broadcast(t.circle_classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")))
-    cats = F.broadcast(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
+    classes = broadcast_if_small(t.circle_classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")))
+    cats = broadcast_if_small(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
     circle_class = t.circles.select("account_id", F.col("cate_class_id").alias("class_id")).distinct()
     pairs = (
         t.charges.filter(F.col("is_delete") == 0)

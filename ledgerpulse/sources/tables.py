@@ -47,11 +47,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "circle_classes": _schema(("id", L), ("name", S)),
 }
 
-# Tables whose size is fixed by the product (a few dozen rows); joins may
-# broadcast them without a runtime size check.
-DIMENSIONS = frozenset({"charge_categories", "circle_classes"})
-
-
 class SchemaMismatch(TypeError):
     """A stored column is missing or has another type than declared."""
 

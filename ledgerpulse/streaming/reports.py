@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.joins import broadcast_if_small
 from ..sources.tables import SCHEMAS, read_table
 from .feeds import UpdateLog, run_available, stream_home, table_stream
 
@@ -64,7 +65,7 @@ def _source(spark, path, name, file_glob, max_files):
 def stream_category_hourly_counts(spark: SparkSession, path: str, store: str | None = None,
                                   file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (hour entered, category name): distinct charges and recording users; deleted ones count."""
-    cats = F.broadcast(read_table(spark, path, "charge_categories").select(F.col("id").alias("cate_fid"), "name"))
+    cats = broadcast_if_small(read_table(spark, path, "charge_categories").select(F.col("id").alias("cate_fid"), "name"))
     charges = _source(spark, path, "charges", file_glob, max_files_per_trigger).filter(F.col("add_time").isNotNull())
     agg = (
         charges.join(cats, "cate_fid", "inner")

@@ -1,0 +1,30 @@
+"""The size-checked broadcast: hinted below the bound, a shuffle join above it."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgerpulse.functions.joins import broadcast_if_small, fits_broadcast
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+        small = spark.range(0, 50).select(F.col("id").alias("k"), F.lit("x").alias("name"))
+        assert fits_broadcast(small, 50)
+        assert not fits_broadcast(small, 49)
+
+        hinted = facts.join(broadcast_if_small(small, 50), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        plain = facts.join(broadcast_if_small(small, 10), "k")
+        assert "BroadcastHashJoin" not in _plan(plain)
+        # Same rows either way.
+        assert sorted(hinted.collect()) == sorted(plain.collect())
+        assert hinted.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,6 +9,13 @@ counts turns that into a global, gap-free position.  The counts table has one
 row per (partition, group) pair that holds rows, so it is bounded by the
 partition count plus the group count, and is broadcast.
 
+The sorted, tagged rows are checkpointed once before the counts are taken.
+Counting and numbering must see the *same* partitions: two separate sorts of
+the same input may sample different range bounds, and adaptive execution may
+coalesce their partitions differently, which would misalign partition ids.
+The checkpoint also means the (possibly long) plan that produced the rows runs
+once, not once per side.
+
 With ``group_cols`` the numbering restarts at 1 in every group (for example,
 one run time of a backfill).
 """
@@ -20,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_checkpoint_dir
+
 _PID = "__part"
 _POS = "__pos"
 
@@ -37,10 +46,12 @@ def number_rows(
     """
     cols = df.columns
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    shared_checkpoint_dir(df.sparkSession)
     ranked = (
         df.orderBy(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     stats = ranked.groupBy(_PID, *group_cols).agg(
         F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n")

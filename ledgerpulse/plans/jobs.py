@@ -23,7 +23,7 @@ from ..operators import activity as A
 from ..operators import attribution as R
 from ..operators import graphs as G
 from ..operators import sketches as S
-from ..session import ensure_checkpoint_dir
+from ..session import shared_checkpoint_dir
 from ..streaming.reports import (
     stream_category_hourly_counts,
     stream_channel_signups_hourly,
@@ -457,7 +457,7 @@ def input_load_validation(spark: SparkSession, path: str, store: str | None = No
 
 def _graph_ready(spark: SparkSession) -> None:
     """Use the cluster's checkpoint folder; default to one under the shared warehouse folder."""
-    ensure_checkpoint_dir(spark, TableStore(spark).path("_checkpoints"))
+    shared_checkpoint_dir(spark)
 
 
 def referral_depth_unbounded(spark: SparkSession, path: str) -> DataFrame:

@@ -52,3 +52,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         )
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder; where none is set, one under the shared warehouse folder."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")

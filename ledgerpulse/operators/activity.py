@@ -213,3 +213,39 @@ def owner_charged_circles(t: Tables) -> DataFrame:
         .groupBy("create_user_id")
         .agg(cd("account_id").alias("charged_quanzi_num"))
     )
+
+
+def charge_activation(charges: DataFrame, regs: DataFrame, within: int = 7 * 86400) -> DataFrame:
+    """``regs`` (with ``user_id`` and ``reg_time``) plus ``activated``: a live charge entered in ``[reg_time, reg_time + within)``.
+
+    The charges side is first reduced to the earliest and latest entry per
+    (user, UTC day) -- a partial aggregate, so a user with a huge ledger ships
+    one row per day.  A registration at ``r`` is activated when one of the few
+    days that ``[r, r + within)`` touches has an entry inside it: ``latest >= r``
+    and ``earliest < r + within`` on that day decide this exactly, because the
+    interval covers each touched day to its end or from its start.  A NULL
+    ``reg_time`` is never activated.
+    """
+    day = 86400
+    daily = (
+        charges.filter((F.col("is_delete") == 0) & F.col("add_time").isNotNull())
+        .groupBy("user_id", F.floor(F.col("add_time") / day).cast("long").alias("cday"))
+        .agg(F.min("add_time").alias("first_add"), F.max("add_time").alias("last_add"))
+    )
+    touched = regs.select("user_id", "reg_time").distinct().select(
+        "user_id", "reg_time",
+        F.explode(F.sequence(
+            F.floor(F.col("reg_time") / day).cast("long"),
+            F.floor((F.col("reg_time") + within - 1) / day).cast("long"),
+        )).alias("cday"),
+    )
+    hits = (
+        touched.join(daily, ["user_id", "cday"], "inner")
+        .filter((F.col("last_add") >= F.col("reg_time")) & (F.col("first_add") < F.col("reg_time") + within))
+        .select("user_id", "reg_time")
+        .distinct()
+        .withColumn("__hit", F.lit(True))
+    )
+    return regs.join(hits, ["user_id", "reg_time"], "left").withColumn(
+        "activated", F.coalesce(F.col("__hit"), F.lit(False))
+    ).drop("__hit")

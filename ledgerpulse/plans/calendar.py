@@ -106,38 +106,16 @@ def hourly_activity_series(t: Tables, hours: Periods) -> DataFrame:
 def registration_cohort_charge_activation(t: Tables, days: Periods) -> DataFrame:
     """Per registration day and channel: registered users, and those with a live charge within 7 days.
 
-    The charges side is first reduced to the earliest and latest entry per
-    (user, UTC day) -- a partial aggregate, so a user with a huge ledger ships
-    one row per day.  A registration at ``r`` is activated when one of the at
-    most eight days its week ``[r, r + 7d)`` touches has an entry inside it:
-    ``latest >= r`` and ``earliest < r + 7d`` on that day decide this exactly,
-    because the week covers each touched day to the end or from the start.
+    Only charges entered from the first day to a week after the last can
+    activate anyone, so the charges scan is limited to that range.
     """
     regs = _labelled(t.user_info, "reg_time", days, "run_time").select("run_time", "user_id", "reg_from", "reg_time")
     lo, hi = days.start, days.end + WEEK
-    daily = (
-        t.charges.filter((F.col("is_delete") == 0) & (F.col("add_time") >= lo) & (F.col("add_time") < hi))
-        .groupBy("user_id", F.floor(F.col("add_time") / DAY).cast("long").alias("cday"))
-        .agg(F.min("add_time").alias("first_add"), F.max("add_time").alias("last_add"))
-    )
-    touched = regs.select(
-        "run_time", "user_id", "reg_from", "reg_time",
-        F.explode(F.sequence(
-            F.floor(F.col("reg_time") / DAY).cast("long"),
-            F.floor((F.col("reg_time") + WEEK - 1) / DAY).cast("long"),
-        )).alias("cday"),
-    )
-    hits = (
-        touched.join(daily, ["user_id", "cday"], "inner")
-        .filter((F.col("last_add") >= F.col("reg_time")) & (F.col("first_add") < F.col("reg_time") + WEEK))
-        .select("user_id", "reg_time")
-        .distinct()
-        .withColumn("__hit", F.lit(True))
-    )
-    marked = regs.join(hits, ["user_id", "reg_time"], "left")
+    charges = t.charges.filter((F.col("add_time") >= lo) & (F.col("add_time") < hi))
+    marked = A.charge_activation(charges, regs, WEEK)
     out = marked.groupBy("run_time", "reg_from").agg(
         cd("user_id").alias("registered"),
-        cd(F.when(F.col("__hit"), F.col("user_id"))).alias("activated"),
+        cd(F.when(F.col("activated"), F.col("user_id"))).alias("activated"),
     )
     return _with_day(out).select("day", "reg_from", "registered", "activated")
 

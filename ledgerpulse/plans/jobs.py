@@ -38,6 +38,7 @@ from ..sources.sinks import TableStore
 from ..sources.tables import Tables, load_tables
 from . import audits as V
 from . import calendar as C
+from . import cohorts as K
 from . import hourly, referrals
 from . import models as M
 from . import profiles as P
@@ -447,6 +448,16 @@ def boundary_loss_audit(spark: SparkSession, path: str) -> DataFrame:
     return _all_time(P.boundary_loss_audit, spark, path)
 
 
+def weekly_member_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Per registration week and channel: new real members and those charging in each of the next four weeks."""
+    return _all_time(K.weekly_member_retention, spark, path)
+
+
+def inviter_cohort_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Per inviter: invitees activated within a week of registration, against their channels' rates."""
+    return _all_time(K.inviter_cohort_quality, spark, path)
+
+
 def input_load_validation(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Load the eight tables with declared types (failing on a mismatch) and store the problem counts."""
     t = load_tables(spark, path)

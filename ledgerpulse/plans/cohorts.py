@@ -1,4 +1,4 @@
-"""Cohort quality reports: how new members keep using the ledger, and whose invitees do.
+"""Cohort and retention reports: how new members keep using the ledger, whose invitees do, which circles go quiet.
 
 * ``weekly_member_retention`` follows each registration week's new real
   members (per channel) through the next calendar weeks: how many of them
@@ -6,8 +6,10 @@
 * ``inviter_cohort_quality`` compares each inviter's first-touch invitees with
   what their channels predict: invitees activated within 7 days of
   registration, against the sum of their channels' activation rates.
+* ``circle_dormancy`` counts, per circle class, the live circles with real
+  members that have gone without a live charge for a number of days.
 
-Weeks start on Monday, UTC.  Both reports cover the whole tables; a
+Weeks start on Monday, UTC.  The member reports cover the whole tables; a
 registration is a distinct ``(user, channel, reg_time)`` record of
 ``user_info``, so a user with two records is followed in each channel, as in
 the other channel cohorts.
@@ -113,3 +115,41 @@ def inviter_cohort_quality(t: Tables, within: int = WEEK) -> DataFrame:
         F.when(F.col("expected_activated") > 0,
                F.col("activated_registrations") / F.col("expected_activated")).alias("activation_lift"),
     )
+
+
+def circle_dormancy(t: Tables, as_of: int, idle_days: int = 7) -> DataFrame:
+    """Per circle class: live circles with a real member at ``as_of``, and those gone quiet.
+
+    A circle counts when it is live, was created before ``as_of`` and has a
+    real member added before ``as_of``.  It is *dormant* when its newest live
+    charge entered before ``as_of`` (by ``add_time``) is older than
+    ``idle_days`` days, or when it has none (``never_charged_circles`` counts
+    those apart).  Rows: every known class (zeros when it has no circles) and
+    every stored class id without a known class (name NULL; one row for NULL).
+
+    The charges side is one maximum per circle -- a partial aggregate, so the
+    busiest circle ships one row per task -- before it meets the circles.
+    """
+    quiet_before = as_of - idle_days * DAY
+    members = t.memberships.filter((F.col("is_dummy") == 0) & (F.col("create_time") < as_of)).select("account_id")
+    live = (
+        t.circles.filter((F.col("is_delete") == 0) & (F.col("create_time") < as_of))
+        .join(members, "account_id", "left_semi")
+        .select("account_id", F.col("cate_class_id").alias("class_id"))
+    )
+    newest = (
+        t.charges.filter((F.col("is_delete") == 0) & (F.col("add_time") < as_of))
+        .groupBy("account_id").agg(F.max("add_time").alias("last_add"))
+    )
+    last = F.col("last_add")
+    per_class = live.join(newest, "account_id", "left").groupBy("class_id").agg(
+        cd("account_id").alias("live_circles"),
+        cd(F.when(last.isNull() | (last < quiet_before), F.col("account_id"))).alias("dormant_circles"),
+        cd(F.when(last.isNull(), F.col("account_id"))).alias("never_charged_circles"),
+    )
+    classes = t.circle_classes.select(F.col("id").alias("known_id"), F.col("name").alias("class_name"))
+    counts = ["live_circles", "dormant_circles", "never_charged_circles"]
+    return per_class.join(classes, F.col("class_id") == F.col("known_id"), "full").select(
+        F.coalesce(F.col("class_id"), F.col("known_id")).alias("class_id"), "class_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )

@@ -458,6 +458,12 @@ def inviter_cohort_quality(spark: SparkSession, path: str) -> DataFrame:
     return _all_time(K.inviter_cohort_quality, spark, path)
 
 
+def circle_dormancy(spark: SparkSession, path: str, as_of: int | None = None, idle_days: int = 7) -> DataFrame:
+    """Per class: live circles with real members at ``as_of`` and those without a live charge for ``idle_days``."""
+    t = load_tables(spark, path)
+    return K.circle_dormancy(t, _as_of(t, as_of), idle_days)
+
+
 def input_load_validation(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Load the eight tables with declared types (failing on a mismatch) and store the problem counts."""
     t = load_tables(spark, path)

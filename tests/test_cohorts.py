@@ -82,3 +82,44 @@ def test_inviter_cohort_quality(spark):
     assert (r["invite_user_id"], r["invitee_registrations"], r["activated_registrations"]) == (20, 4, 1)
     assert r["expected_activated"] == pytest.approx(1 / 3 + 1 / 2 + 1 / 3 + 0)
     assert r["activation_lift"] == pytest.approx(6 / 7)
+
+
+def test_circle_dormancy(spark):
+    as_of = MON_31
+    quiet = as_of - 7 * 86400
+    t = tables_from_rows(spark, {
+        "circles": [
+            (100, 1, 1, 0, MON_03, "busy"),      # charged inside the last week
+            (101, 1, 1, 0, MON_03, "quiet"),     # newest live charge exactly 7 days old: still active
+            (102, 1, 1, 0, MON_03, "stale"),     # newest live charge older; a newer one is deleted
+            (103, 1, 2, 0, MON_03, "never"),     # no charge at all
+            (104, 1, 2, 1, MON_03, "deleted"),   # deleted circle: not counted
+            (105, 1, 2, 0, MON_03, "ghosts"),    # placeholders only: not counted
+            (106, 1, None, 0, MON_03, "nocls"),  # no class
+            (107, 1, 9, 0, as_of, "late"),       # created at the run time: not counted
+            (107, 1, 9, 0, as_of, "late"),
+        ],
+        "memberships": [
+            (1, 1, 100, 1, 0, MON_03), (2, 1, 101, 1, 0, MON_03), (3, 1, 102, 1, 0, MON_03),
+            (4, 1, 103, 1, 0, MON_03), (5, 1, 104, 1, 0, MON_03), (6, 2, 105, 1, 1, MON_03),
+            (7, 1, 106, 1, 0, MON_03), (8, 1, 107, 1, 0, MON_03),
+        ],
+        "charges": [
+            (1, 1, 100, 1, 0, None, as_of - 10, ""),
+            (2, 1, 101, 1, 0, None, quiet, ""),
+            (3, 1, 102, 1, 0, None, quiet - 1, ""),
+            (4, 1, 102, 1, 1, None, as_of - 5, ""),
+            (5, 1, 106, 1, 0, None, as_of, ""),   # at the run time: not before it
+        ],
+        "circle_classes": [(1, "school"), (2, "team"), (3, "party")],
+    })
+    got = sorted(
+        (tuple(r) for r in cohorts.circle_dormancy(t, as_of).collect()),
+        key=lambda r: (r[0] is not None, r[0]),
+    )
+    assert got == [
+        (None, None, 1, 1, 1),
+        (1, "school", 3, 1, 0),
+        (2, "team", 1, 1, 1),
+        (3, "party", 0, 0, 0),
+    ]

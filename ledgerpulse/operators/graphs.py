@@ -122,8 +122,8 @@ def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2
         return nodes.select("user_id", F.lit(0.0).alias("rank"))
     ranks = nodes.select("user_id", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
     weights = edges.join(out_deg.withColumnRenamed("user_id", "src"), "src")
+    dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             weights.join(ranks.select(F.col("user_id").alias("src"), F.col("rank")), "src")
@@ -135,7 +135,12 @@ def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("new_rank"),
             F.col("rank").alias("old_rank"),
         ).checkpoint()
-        worst = new.agg(F.max(F.abs(F.col("new_rank") - F.col("old_rank")) / F.col("new_rank"))).first()[0]
+        # One small aggregate per round: the convergence test and the next round's dangling mass.
+        worst, dangling = new.agg(
+            F.max(F.abs(F.col("new_rank") - F.col("old_rank")) / F.col("new_rank")),
+            F.sum(F.when(F.col("deg").isNull(), F.col("new_rank"))),
+        ).first()
+        dangling = dangling or 0.0
         ranks = new.select("user_id", "deg", F.col("new_rank").alias("rank"))
         if worst is not None and worst < tol:
             break

@@ -71,16 +71,36 @@ def tier3_rows(first_rows: DataFrame, tier2: DataFrame) -> DataFrame:
     )
 
 
+def _left_by_parts(left: DataFrame, right: DataFrame, key: str, right_cols: list[str]) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, as an inner join plus the unmatched left rows.
+
+    One key of ``right`` may hold a large share of its rows (a promoter's
+    invitees).  Adaptive execution can split a skewed partition on either side
+    of an inner join, but not on the non-preserved side of an outer join, so
+    the matches come from an inner join and the rows without a match from an
+    anti join against the distinct keys of ``right`` (one row per key).
+    """
+    matched = left.join(right, key, "inner")
+    unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    )
+    cols = left.columns + right_cols
+    return matched.select(*cols).unionByName(unmatched.select(*cols))
+
+
 def referral_paths(tier1: DataFrame, tier2: DataFrame, tier3: DataFrame) -> DataFrame:
     """Every tier-1 -> tier-2 -> tier-3 path; a missing lower level is NULL.
 
     Every tier-2 inviter is a tier-1 user and every tier-3 inviter a tier-2
-    user, so outer joins keep no unmatched right rows and left joins are exact.
+    user, so outer joins keep no unmatched right rows and left joins are exact;
+    each left join is computed as matches plus unmatched rows so that a
+    prolific referrer's paths are spread over many tasks.
     """
     a = tier1.select(F.col("user_id"))
     b = tier2.select(F.col("invite_user_id").alias("user_id"), F.col("user_id").alias("lv2"))
     c = tier3.select(F.col("invite_user_id").alias("lv2"), F.col("user_id").alias("lv3"))
-    return a.join(b, "user_id", "left").join(c, "lv2", "left").select("user_id", "lv2", "lv3")
+    ab = _left_by_parts(a, b, "user_id", ["lv2"])
+    return _left_by_parts(ab, c, "lv2", ["lv3"]).select("user_id", "lv2", "lv3")
 
 
 def path_counts(tier1: DataFrame, tier2: DataFrame, tier3: DataFrame) -> DataFrame:

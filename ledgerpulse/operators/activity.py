@@ -15,6 +15,11 @@ Conventions shared by all metrics:
   tenth of all charges) is split across tasks by ``x`` before its counts meet.
 * Flags are applied per metric, never at load time: each metric tests only
   the flags its definition names.
+* The key side of a membership test (semi join) is de-duplicated first.  A
+  semi join cannot split a skewed partition of its key side, but the partial
+  aggregate of ``distinct()`` sends a hot key (a member of very many circles,
+  a circle with very many charges) at most once per map task, and the join
+  reuses that partitioning without another shuffle.
 """
 
 from __future__ import annotations
@@ -40,7 +45,7 @@ def _windowed(df: DataFrame, col: str, runs: HourlyRuns) -> DataFrame:
 
 
 def live_circle_ids(t: Tables) -> DataFrame:
-    return t.circles.filter(F.col("is_delete") == 0).select("account_id")
+    return t.circles.filter(F.col("is_delete") == 0).select("account_id").distinct()
 
 
 def circles_created_by_member(t: Tables, runs: HourlyRuns) -> DataFrame:
@@ -84,7 +89,7 @@ def charges_by_member(t: Tables, runs: HourlyRuns) -> DataFrame:
         .groupBy("run_time", "user_id")
         .agg(cd("charge_id").alias("charge_num"))
     )
-    members = t.memberships.select("user_id")
+    members = t.memberships.select("user_id").distinct()
     return per_user.join(members, "user_id", "left_semi").select("run_time", "user_id", "charge_num")
 
 
@@ -177,7 +182,7 @@ def charges_by_category(t: Tables, runs: HourlyRuns) -> DataFrame:
 
 
 def real_member_ids(t: Tables) -> DataFrame:
-    return t.memberships.filter(F.col("is_dummy") == 0).select("user_id")
+    return t.memberships.filter(F.col("is_dummy") == 0).select("user_id").distinct()
 
 
 def new_member_cohort(t: Tables, runs: HourlyRuns) -> DataFrame:
@@ -206,7 +211,7 @@ def cohort_conversion(t: Tables, runs: HourlyRuns) -> DataFrame:
 
 def owner_charged_circles(t: Tables) -> DataFrame:
     """Per owner (NULL one value): circles with at least one shared-charge participant row, all time."""
-    charged = t.circle_charges.select("account_id")
+    charged = t.circle_charges.select("account_id").distinct()
     return (
         t.circles.select("create_user_id", "account_id")
         .join(charged, "account_id", "left_semi")

@@ -53,7 +53,7 @@ def weekly_member_retention(t: Tables, weeks: int = 4) -> DataFrame:
     probes the ``weeks`` following weeks by key, so the join is an equi-join
     on ``(user, week)`` with no range condition.
     """
-    real = t.memberships.filter(F.col("is_dummy") == 0).select("user_id")
+    real = t.memberships.filter(F.col("is_dummy") == 0).select("user_id").distinct()
     cohort = (
         t.user_info.filter(F.col("reg_time").isNotNull())
         .join(real, "user_id", "left_semi")
@@ -131,7 +131,9 @@ def circle_dormancy(t: Tables, as_of: int, idle_days: int = 7) -> DataFrame:
     busiest circle ships one row per task -- before it meets the circles.
     """
     quiet_before = as_of - idle_days * DAY
-    members = t.memberships.filter((F.col("is_dummy") == 0) & (F.col("create_time") < as_of)).select("account_id")
+    members = (
+        t.memberships.filter((F.col("is_dummy") == 0) & (F.col("create_time") < as_of)).select("account_id").distinct()
+    )
     live = (
         t.circles.filter((F.col("is_delete") == 0) & (F.col("create_time") < as_of))
         .join(members, "account_id", "left_semi")

@@ -35,21 +35,33 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("bad_rows"))
 
 
-def table_checks(name: str, df: DataFrame) -> list[DataFrame]:
-    cols = SCHEMAS[name].fieldNames()
-    key = cols[0]
-    distinct = df.distinct()
-    sizes = (
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("sign"), "n")
-        .unionByName(distinct.agg(F.count(F.lit(1)).alias("n")).select(F.lit(-1).alias("sign"), "n"))
-    )
-    out = [_row(name, "repeated_row", sizes.agg(F.sum(F.col("sign") * F.col("n")).alias("bad_rows")))]
+def table_checks(name: str, df: DataFrame) -> DataFrame:
+    """Repeated rows, NULL keys and conflicting keys of one table, in two passes over it.
+
+    Pass one counts rows and NULL keys; pass two de-duplicates the rows and
+    groups the distinct rows by key, giving the distinct row count and the
+    keys held by more than one distinct row.  The two one-row results meet in a
+    union and a sum, not a join.
+    """
+    key = F.col(SCHEMAS[name].fieldNames()[0])
+    zero = F.lit(0).cast("long")
+    raw = df.agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(key.isNull(), F.lit(1))).alias("null_keys"),
+    ).select("rows", "null_keys", zero.alias("distinct_rows"), zero.alias("conflicts"))
+    per_key = df.distinct().groupBy(key.alias("__key")).agg(F.count(F.lit(1)).alias("versions"))
+    dist = per_key.agg(
+        F.sum("versions").alias("distinct_rows"),
+        F.count(F.when(F.col("__key").isNotNull() & (F.col("versions") > 1), F.lit(1))).alias("conflicts"),
+    ).select(zero.alias("rows"), zero.alias("null_keys"),
+             F.coalesce(F.col("distinct_rows"), zero).alias("distinct_rows"), "conflicts")
+    totals = raw.unionByName(dist).agg(*[F.sum(c).alias(c) for c in ["rows", "null_keys", "distinct_rows", "conflicts"]])
+    checks = [("repeated_row", F.col("rows") - F.col("distinct_rows"))]
     if name not in NO_KEY:
-        out.append(_row(name, "null_key", _count(df.filter(F.col(key).isNull()))))
-        conflicts = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(
-            F.count(F.lit(1)).alias("versions")).filter(F.col("versions") > 1)
-        out.append(_row(name, "key_conflict", _count(conflicts)))
-    return out
+        checks += [("null_key", F.col("null_keys")), ("key_conflict", F.col("conflicts"))]
+    found = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), v.cast("long").alias("bad_rows")) for c, v in checks
+    ])).alias("c"))
+    return found.select(F.lit(name).alias("table_name"), "c.check_name", "c.bad_rows")
 
 
 def reference_checks(t: Tables) -> list[DataFrame]:
@@ -66,7 +78,7 @@ def reference_checks(t: Tables) -> list[DataFrame]:
 
 def input_load_validation(t: Tables) -> DataFrame:
     """One row per (table_name, check_name) with the number of bad rows; zeros listed too."""
-    parts = [p for name in SCHEMAS for p in table_checks(name, getattr(t, name))] + reference_checks(t)
+    parts = [table_checks(name, getattr(t, name)) for name in SCHEMAS] + reference_checks(t)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

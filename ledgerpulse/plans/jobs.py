@@ -35,7 +35,7 @@ from ..streaming.reports import (
     stream_new_member_conversion,
 )
 from ..sources.sinks import TableStore
-from ..sources.tables import Tables, load_tables
+from ..sources.tables import Tables, load_tables, tables_as_of
 from . import audits as V
 from . import calendar as C
 from . import cohorts as K
@@ -185,15 +185,37 @@ def hourly_refresh(spark: SparkSession, path: str, as_of: int | None = None,
                    tz: str = "UTC", store: str | None = None) -> DataFrame:
     """Rebuild and store all nine growth tables for one ``as_of``; one row count per table."""
     t = load_tables(spark, path)
-    as_of = _as_of(t, as_of)
+    return _refresh_all(t, TableStore(spark, store), _as_of(t, as_of), tz)
+
+
+def _refresh_all(t: Tables, ts: TableStore, as_of: int, tz: str) -> DataFrame:
     runs = HourlyRuns.single(as_of)
-    ts = TableStore(spark, store)
     for name, build in hourly.HOURLY_REPORTS.items():
         ts.publish(build(t, runs, tz), name)
     _refresh_tiers(t, ts, as_of, tz)
     return _row_counts(ts, REFRESH_ORDER)
 
 
+def point_in_time_report_rebuild(spark: SparkSession, path: str, as_of: int | None = None,
+                                 tz: str = "UTC", store: str | None = None) -> DataFrame:
+    """Rebuild all nine growth tables for a past hour over the rows that existed at that hour.
+
+    Every table is first cut back to the rows whose own arrival time is
+    before ``as_of`` (:func:`~ledgerpulse.sources.tables.tables_as_of`), so
+    spines, first memberships, earliest circles, app users and the referral
+    tiers are those of that hour, not of today.  Flags keep their current
+    values.  The tables are stored under ``point_in_time/at_<as_of>`` in
+    the store; one row count per table is returned.  By default the hour is
+    the one a day before the extract clock.
+    """
+    t = load_tables(spark, path)
+    as_of = extract_clock(t) - 24 * HOUR if as_of is None else int(as_of)
+    if as_of % HOUR:
+        raise ValueError("as_of must be a whole hour")
+    root = TableStore(spark, store).path(f"point_in_time/at_{as_of}")
+    return _refresh_all(tables_as_of(t, as_of), TableStore(spark, root), as_of, tz)
+
+
 MANIFEST = "hourly_backfill_done"
 
 

@@ -27,22 +27,52 @@ def _read(file: str) -> str:
     return (SQL_DIR / file).read_text().strip()
 
 
+# Rows of each table that existed at a past hour: arrival before it, or undated.
+_ARRIVAL = {"user_info": "reg_time", "circles": "create_time", "memberships": "create_time",
+            "charges": "add_time", "app_sessions": "start_time"}
+
+
+def _refresh_counts(clock: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS report, count(*)::BIGINT AS row_count FROM ({_statement(n, clock)}) AS q{i}"
+        for i, n in enumerate(REFRESH_REPORTS)
+    )
+
+
+def _point_in_time(as_of: int | None) -> str:
+    """The refresh counts over the tables cut back to a past hour (default: a day before the extract clock)."""
+    if as_of is None:
+        past = "past AS (SELECT (max(add_time) // 3600 + 1) * 3600 - 86400 AS as_of FROM charges)"
+    else:
+        past = f"past AS (SELECT CAST({int(as_of)} AS BIGINT) AS as_of)"
+    views = ",\n".join(
+        f"{t} AS (SELECT * FROM {t} WHERE {c} IS NULL OR {c} < (SELECT as_of FROM past))"
+        for t, c in _ARRIVAL.items()
+    )
+    counts = _refresh_counts("clock AS (SELECT as_of FROM past)")
+    return f"WITH {past},\n{views}\nSELECT * FROM (\n{counts}\n) AS reports"
+
+
+def _statement(name: str, clock: str | None) -> str:
+    parts = {k: _read(v) for k, v in _PARTS.items()}
+    if clock is not None:
+        parts["clock"] = clock
+    return _read(f"{name}.sql").format(**parts)
+
+
 def sql_for(name: str, as_of: int | None = None) -> str:
     """The reference statement of query ``name``; ``as_of`` replaces the extract clock."""
+    clock = None if as_of is None else f"clock AS (SELECT CAST({int(as_of)} AS BIGINT) AS as_of)"
     if name == "hourly_refresh":
-        return "\nUNION ALL\n".join(
-            f"SELECT '{n}' AS report, count(*)::BIGINT AS row_count FROM ({sql_for(n, as_of)}) AS q{i}"
-            for i, n in enumerate(REFRESH_REPORTS)
-        )
+        return _refresh_counts(clock)
+    if name == "point_in_time_report_rebuild":
+        return _point_in_time(as_of)
     if (STREAM_SQL_DIR / f"{name}.sql").exists():
         return (STREAM_SQL_DIR / f"{name}.sql").read_text().strip()
-    parts = {k: _read(v) for k, v in _PARTS.items()}
-    if as_of is not None:
-        parts["clock"] = f"clock AS (SELECT CAST({int(as_of)} AS BIGINT) AS as_of)"
-    return _read(f"{name}.sql").format(**parts)
+    return _statement(name, clock)
 
 
 def available() -> list[str]:
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
     streams = sorted(p.stem for p in STREAM_SQL_DIR.glob("*.sql"))
-    return names + streams + ["hourly_refresh"]
+    return names + streams + ["hourly_refresh", "point_in_time_report_rebuild"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L = T.LongType()
@@ -109,3 +110,36 @@ def tables_from_rows(spark: SparkSession, rows: dict[str, list[tuple]]) -> Table
         for name, schema in SCHEMAS.items()
     }
     return Tables(**frames)
+
+
+# The column that dates each row's arrival in a table (NULL: undated).
+ARRIVAL = {
+    "user_info": "reg_time",
+    "circles": "create_time",
+    "memberships": "create_time",
+    "charges": "add_time",
+    "app_sessions": "start_time",
+}
+
+
+def tables_as_of(t: Tables, as_of: int) -> Tables:
+    """The tables as they stood at ``as_of``: only rows whose own arrival time is before it.
+
+    A user, circle, membership, charge or session exists from its
+    registration, creation, entry or start time on; participant rows follow
+    their charge; the two dimension tables are taken as they are.  Undated rows
+    (a NULL arrival time) are kept, since nothing shows they came later.  Flags
+    (``is_delete``, ``is_dummy``) keep their current values: the extracts hold
+    no history of them.
+    """
+    frames = {}
+    for name in SCHEMAS:
+        df = getattr(t, name)
+        col = ARRIVAL.get(name)
+        if col is not None:
+            df = df.filter(F.col(col).isNull() | (F.col(col) < as_of))
+        frames[name] = df
+    frames["circle_charges"] = t.circle_charges.join(
+        frames["charges"].select("charge_id").distinct(), "charge_id", "left_semi"
+    )
+    return Tables(**frames)

@@ -189,6 +189,7 @@ def hourly_refresh(spark: SparkSession, path: str, as_of: int | None = None,
 
 
 def _refresh_all(t: Tables, ts: TableStore, as_of: int, tz: str) -> DataFrame:
+    """Store the five hourly reports and the referral tables at ``as_of``; return their row counts."""
     runs = HourlyRuns.single(as_of)
     for name, build in hourly.HOURLY_REPORTS.items():
         ts.publish(build(t, runs, tz), name)

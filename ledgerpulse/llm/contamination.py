@@ -43,14 +43,14 @@ def _positions(df: DataFrame) -> DataFrame:
     return placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("at"))))
 
 
-def _compared(at: Column) -> Column:
-    """(recent, best, total) of an item laid over ``words`` from place ``at``.
+def _compared() -> Column:
+    """(recent, best, total) of an item laid over the document's ``part`` that starts ``missing`` words later.
 
     One pass over the item's words keeps the last ``WINDOW`` comparisons as
     bits, the most equal words seen in any window, and all equal words.
     """
     same = F.transform("item_words", lambda w, i: F.coalesce(
-        F.get("words", at + i) == w, F.lit(False)).cast("int"))
+        F.get("part", i - F.col("missing")) == w, F.lit(False)).cast("int"))
 
     def step(state: Column, equal: Column) -> Column:
         recent = F.shiftleft(state.recent, 1).bitwiseOR(equal).bitwiseAND(F.lit((1 << WINDOW) - 1))
@@ -73,17 +73,20 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .filter(F.size("words") >= SHORTEST).distinct()
         .select("item_id", "words", F.xxhash64("item_id", "words").alias("item"))
     )
-    seeds = materialize(_positions(items).select("item", "seed", F.col("at").alias("place")).distinct())
-    blocks = ceil(seeds.count() / BLOCK_ROWS)
+    seeds = materialize(_positions(items).select("item", "seed", F.col("at").alias("place"), F.size("words").alias("width")).distinct())
+    blocks = max(ceil(seeds.count() / BLOCK_ROWS), 1)
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words"))
+    start = F.col("at") - F.col("place")
     found = None
-    for block in range(max(blocks, 1)):
-        in_block = F.pmod("item", F.lit(max(blocks, 1))) == block
+    for block in range(blocks):
+        in_block = F.pmod("item", F.lit(blocks)) == block
         known = F.broadcast(items.filter(in_block).select("item", "item_id", F.col("words").alias("item_words")))
-        hits = (
-            _positions(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words")))
-            .join(F.broadcast(seeds.filter(in_block)), "seed").join(known, "item")
-            .withColumn("compared", _compared(F.col("at") - F.col("place")))
-        )
+        # Neighbouring hits point to the same part of the document: it is kept once, and only it travels on.
+        parts = _positions(texts).join(F.broadcast(seeds.filter(in_block)), "seed").select(
+            "doc_id", "text_hash", "item", F.greatest(-start, F.lit(0)).alias("missing"),
+            F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("width")).alias("part"),
+        ).distinct()
+        hits = parts.join(known, "item").withColumn("compared", _compared())
         size = F.size("item_words")
         needed = F.when(size >= WINDOW, WINDOW - REPLACED).otherwise(F.ceil(size * 0.8))
         block_found = hits.filter(F.col("compared.best") >= needed).groupBy("doc_id", "text_hash", "item_id").agg(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbering import number_rows
 from .common import held_out
 from .contamination import benchmark_overlaps
+from .language import learn_profiles, predict_language
+from .licences import find_licences
 from .lines import strip_boilerplate
 from .mixing import mix_sources
+from .neighbours import nearest_neighbours
+from .privacy import STRICT, find_personal_data
 from .quality import score_quality, train_quality
 from .simhash import near_duplicates
 
@@ -57,3 +61,44 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents.select("doc_id", "text"), weights).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def _listing(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by strict kind, a digest of the strict spans, and all spans."""
+    strict = F.filter("spans", lambda s: s.strict)
+    return find_personal_data(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[_count(strict, kind).alias(f"n_{kind}") for kind in STRICT],
+        F.sha2(_listing(strict), 256).alias("base_sha256"), _listing(F.col("spans")).alias("spans"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by profiles of two thirds of the ids."""
+    documents = _table(spark, folder, "documents")
+    profiles = learn_profiles(documents.filter(~held_out("doc_id")))
+    return predict_language(documents, profiles).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, in order, with the similarity of the best match."""
+    return find_licences(_table(spark, folder, "documents")).select(
+        "doc_id", F.array_join(F.array_distinct("notices.licence"), ",").alias("licences"),
+        F.array_max("notices.dice").alias("dice"), "notices",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5).select(
+        "query_id", "rank", "vec_id", "score")

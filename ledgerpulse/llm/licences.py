@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +74,15 @@ class LicenceIndex:
 
     def __init__(self, notices: dict[str, tuple[str, ...]], least: float = 0.8) -> None:
         self.least = least
-        self.templates: list[tuple[str, int]] = []
+        self.templates: list[tuple[str, Counter]] = []
         self.pairs: dict[tuple[str, str], list[int]] = {}
         for licence, texts in notices.items():
             for text in texts:
                 words = _WORDS.findall(text.lower())
-                pairs = set(zip(words, words[1:], strict=False))
+                pairs = Counter(zip(words, words[1:], strict=False))
                 for pair in pairs:
                     self.pairs.setdefault(pair, []).append(len(self.templates))
-                self.templates.append((licence, len(pairs)))
+                self.templates.append((licence, pairs))
 
     def scan(self, text: str | None) -> list[Notice]:
         """Notices in a whole text, in order; where several templates fit, the most similar."""
@@ -93,29 +93,32 @@ class LicenceIndex:
                 places.setdefault(template, []).append((at, pair))
         found: list[Notice] = []
         for template, hits in places.items():
-            licence, size = self.templates[template]
+            licence, pairs = self.templates[template]
+            size = pairs.total()
             # Dice >= t needs a passage between t/(2-t) and (2-t)/t times the template's size, and as many shared pairs.
             shortest, longest = ceil(size * self.least / (2 - self.least)), int(size * (2 - self.least) / self.least)
             if len(hits) >= shortest:
-                found += self._passages(licence, size, hits, shortest, longest)
+                found += self._passages(licence, pairs, hits, shortest, longest)
         kept: list[Notice] = []
         for notice in sorted(found, key=lambda n: (-n.dice, n.start - n.end, n.start, n.licence)):
             if all(notice.end <= k.start or notice.start >= k.end for k in kept):
                 kept.append(notice)
         return sorted(kept, key=lambda n: n.start)
 
-    def _passages(self, licence: str, size: int, hits: list, shortest: int, longest: int) -> Iterator[Notice]:
-        free_from = 0
+    def _passages(self, licence: str, pairs: Counter, hits: list, shortest: int, longest: int) -> Iterator[Notice]:
+        free_from, size = 0, pairs.total()
         for i, (start, _) in enumerate(hits):
             if start < free_from:
                 continue
-            shared, best = set(), None
+            left, shared, best = dict(pairs), 0, None
             for at, pair in hits[i:i + longest]:
                 length = at - start + 1
                 if length > longest:
                     break
-                shared.add(pair)
-                dice = 2 * len(shared) / (length + size)
+                if left[pair]:
+                    left[pair] -= 1
+                    shared += 1
+                dice = 2 * shared / (length + size)
                 if length >= shortest and dice >= self.least and (best is None or dice > best.dice):
                     best = Notice(licence, dice, start, at + 2)
             if best:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import materialize
+from .common import broadcast_if_small, materialize
 
 #: Relative standard error of the sketches, and how many of these errors count as near the threshold.
 SKETCH_ERROR = 0.1
@@ -32,7 +32,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = 5) -> DataFrame:
     )
     unsure = F.col("sites") < min_sites * (1 + NEAR * SKETCH_ERROR)
     exact = (
-        lines.join(spread.filter(unsure).select("line"), "line", "left_semi").distinct()
+        lines.join(broadcast_if_small(materialize(spread.filter(unsure).select("line"))), "line", "left_semi").distinct()
         .groupBy("line").count().filter(F.col("count") >= min_sites)
     )
     return materialize(spread.filter(~unsure).select("line").unionByName(exact.select("line")))
@@ -53,7 +53,7 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = 5, max_share: float
     identity = F.xxhash64("row.doc_id", "row.text")
     lines = documents.select(
         F.xxhash64("source").alias("site"), F.explode(F.transform(F.split("text", "\n"), line_hash)).alias("line"))
-    common = widespread_lines(lines.dropna(subset=["line"]), min_sites)
+    common = broadcast_if_small(widespread_lines(lines.dropna(subset=["line"]), min_sites))
     found = materialize(
         rows.select(identity.alias("identity"), F.explode(F.array_distinct(F.transform(pieces, line_hash))).alias("line"))
         .join(common, "line", "left_semi")

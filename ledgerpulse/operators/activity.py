@@ -15,11 +15,11 @@ Conventions shared by all metrics:
   tenth of all charges) is split across tasks by ``x`` before its counts meet.
 * Flags are applied per metric, never at load time: each metric tests only
   the flags its definition names.
-* The key side of a membership test (semi join) is de-duplicated first.  A
-  semi join cannot split a skewed partition of its key side, but the partial
-  aggregate of ``distinct()`` sends a hot key (a member of very many circles,
-  a circle with very many charges) at most once per map task, and the join
-  reuses that partitioning without another shuffle.
+* Where one key may hold a large share of the rows to be tested (invitations
+  by a promoter), the key side of a semi join stays as stored: Spark can then
+  split the hot partition, which it cannot against an aggregate on the key.
+  Elsewhere the key side is de-duplicated first, so that a key repeated very
+  often on that side travels once per map task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.windows import HourlyRuns
 from ..sources.tables import Tables
 from .attribution import first_memberships
@@ -126,19 +125,15 @@ def owner_invites(t: Tables, runs: HourlyRuns) -> DataFrame:
     """Per inviter: real members registered in the window after the inviter's first circle.
 
     Any membership row counts (not only first rows); self-invites and deleted
-    circles count.  "Some circle created before the registration" holds
-    exactly when the owner's earliest circle is, so the circles side is
-    reduced to one row per owner.
+    circles count.
     """
-    earliest = t.circles.groupBy(F.col("create_user_id").alias("invite_user_id")).agg(
-        F.min("create_time").alias("first_created")
-    )
+    owned = t.circles.select(F.col("create_user_id").alias("owner"), F.col("create_time").alias("owned_since"))
     new_users = _windowed(t.user_info, "reg_time", runs).select("user_id", "reg_time", "run_time")
     real = t.memberships.filter(F.col("is_dummy") == 0).select("user_id", "invite_user_id")
+    owns = (F.col("invite_user_id") == F.col("owner")) & (F.col("owned_since") < F.col("reg_time"))
     return (
         new_users.join(real, "user_id", "inner")
-        .join(earliest, "invite_user_id", "inner")
-        .filter(F.col("first_created") < F.col("reg_time"))
+        .join(owned, owns, "left_semi")
         .groupBy("run_time", "invite_user_id")
         .agg(cd("user_id").alias("invited_users"))
     )
@@ -149,7 +144,7 @@ def new_circles_by_class(t: Tables, runs: HourlyRuns) -> DataFrame:
 
     Deleted circles count; members count whenever they joined.
     """
-    classes = broadcast_if_small(t.circle_classes.select(F.col("id").alias("cate_class_id")).distinct())
+    classes = t.circle_classes.select(F.col("id").alias("cate_class_id")).distinct()
     new = _windowed(t.circles, "create_time", runs).join(classes, "cate_class_id", "left_semi")
     real = t.memberships.filter(F.col("is_dummy") == 0).select(
         "account_id", F.col("user_id").alias("member_id")
@@ -171,7 +166,7 @@ def charges_by_category(t: Tables, runs: HourlyRuns) -> DataFrame:
 
     Deleted charges count.  Categories sharing a name merge; NULL is one group.
     """
-    cats = broadcast_if_small(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
+    cats = t.charge_categories.select(F.col("id").alias("cate_fid"), "name")
     return (
         _windowed(t.charges, "add_time", runs)
         .select("run_time", "cate_fid", "charge_id", "user_id")
@@ -229,8 +224,10 @@ def charge_activation(charges: DataFrame, regs: DataFrame, within: int = 7 * 864
     days that ``[r, r + within)`` touches has an entry inside it: ``latest >= r``
     and ``earliest < r + within`` on that day decide this exactly, because the
     interval covers each touched day to its end or from its start.  A NULL
-    ``reg_time`` is never activated.
+    ``reg_time`` is never activated.  ``within`` must be a day or more.
     """
+    if within < 86400:
+        raise ValueError("within must be a day or more")
     day = 86400
     daily = (
         charges.filter((F.col("is_delete") == 0) & F.col("add_time").isNotNull())

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 MEMBERSHIP_COLUMNS = ["id", "user_id", "account_id", "invite_user_id", "is_dummy", "create_time"]
 TIER_COLUMNS = ["user_id", "invite_user_id", "create_time"]
 
@@ -25,6 +27,14 @@ def first_memberships(memberships: DataFrame) -> DataFrame:
     return memberships.select(*MEMBERSHIP_COLUMNS).join(lowest, "id", "left_semi")
 
 
+def referral_tiers(memberships: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The first rows and the three tiers, stored so that a job works them out once."""
+    first = materialize(first_memberships(memberships))
+    tier1 = tier1_rows(first)
+    tier2 = materialize(tier2_rows(first, tier1))
+    return first, tier1, tier2, tier3_rows(first, tier2)
+
+
 def credited_invites(first_rows: DataFrame, real_only: bool = True) -> DataFrame:
     """First rows that credit an inviter: inviter not NULL, not 0 and not the member."""
     inv, uid = F.col("invite_user_id"), F.col("user_id")
@@ -56,19 +66,11 @@ def tier2_rows(first_rows: DataFrame, tier1: DataFrame) -> DataFrame:
 def tier3_rows(first_rows: DataFrame, tier2: DataFrame) -> DataFrame:
     """Real first rows invited by a tier-2 user, repeated once per matching tier-2 row.
 
-    The repetition is part of the definition (an inner join against the tier-2
-    table), so the tier-2 side is reduced to a count per inviter first and the
-    rows are multiplied by that count, instead of joining row against row.
+    The tier-2 rows are joined as they are: against an aggregate of them Spark
+    could not split the partition of an inviter with very many invitees.
     """
-    per_inviter = tier2.groupBy(F.col("user_id").alias("invite_user_id")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    return (
-        _invited_real(first_rows)
-        .join(per_inviter, "invite_user_id", "inner")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-        .select(*TIER_COLUMNS)
-    )
+    inviters = tier2.select(F.col("user_id").alias("invite_user_id"))
+    return _invited_real(first_rows).join(inviters, "invite_user_id", "inner").select(*TIER_COLUMNS)
 
 
 def _left_by_parts(left: DataFrame, right: DataFrame, key: str, right_cols: list[str]) -> DataFrame:

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from . import attribution as R
+from .components import connected_components
 
 
 def referral_forest_edges(memberships: DataFrame) -> DataFrame:
@@ -22,14 +24,13 @@ def referral_forest_edges(memberships: DataFrame) -> DataFrame:
     return first.select("user_id", F.col("invite_user_id").alias("parent")).distinct()
 
 
-def referral_depths(memberships: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def referral_depths(memberships: DataFrame) -> DataFrame:
     """Every real user reachable from a self-founded root: (user_id, root_user_id, depth).
 
     Level ``d + 1`` is the set of users whose parent is at level ``d``.  A user
     has one parent, so no user is reached twice; chains that end in NULL, 0, a
     user without a real first row, or a loop never reach a root and get no
-    row.  Rounds continue until a level is empty (``max_rounds`` only guards
-    against runaway jobs and is off by default).
+    row.  Rounds continue until a level is empty.
     """
     edges = referral_forest_edges(memberships).checkpoint()
     level = edges.filter(F.col("user_id") == F.col("parent")).select(
@@ -37,11 +38,7 @@ def referral_depths(memberships: DataFrame, max_rounds: int | None = None) -> Da
     ).checkpoint()
     children = edges.filter(F.col("user_id") != F.col("parent"))
     levels = [level]
-    rounds = 0
     while not level.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            break
         parents = level.select(F.col("user_id").alias("parent"), "root_user_id", "depth")
         level = children.join(parents, "parent", "inner").select(
             "user_id", "root_user_id", (F.col("depth") + 1).alias("depth")
@@ -65,34 +62,19 @@ def referral_tree_summary(depths: DataFrame) -> DataFrame:
 def co_membership_components(memberships: DataFrame) -> DataFrame:
     """Connected components of real users linked by a shared circle: (user_id, component_id, component_size).
 
-    Min-label propagation over the user-circle bipartite graph, with pointer
-    jumping: each round a circle takes the least label of its members, a user
-    the least label of its circles, and then the label of its label.  Labels
-    only decrease and stay inside the component, so at the fixed point every
-    user carries the least user id of its component.  Pointer jumping lets
-    long chains converge in a number of rounds near the logarithm of their
-    length instead of their length.
+    Every member of a circle is linked to the circle's least member, which
+    connects the same users as linking all pairs.  A component is named by its
+    least user id.
     """
-    links = memberships.filter(F.col("is_dummy") == 0).select("user_id", "account_id").distinct().checkpoint()
-    circle_min = links.groupBy("account_id").agg(F.min("user_id").alias("label"))
-    labels = links.join(circle_min, "account_id").groupBy("user_id").agg(F.min("label").alias("label")).checkpoint()
-    while True:
-        circle_min = links.join(labels, "user_id").groupBy("account_id").agg(F.min("label").alias("label"))
-        hop = links.join(circle_min, "account_id").groupBy("user_id").agg(F.min("label").alias("hop"))
-        jump = hop.join(
-            hop.select(F.col("user_id").alias("hop"), F.col("hop").alias("hop2")), "hop", "left"
-        ).select("user_id", F.least("hop", F.coalesce("hop2", "hop")).alias("new_label"))
-        step = labels.join(jump, "user_id").select(
-            "user_id", F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = step.select("user_id", "label")
-        if step.filter("changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("component_id"), F.col("component_size").cast("long")
-    )
+    members = materialize(memberships.filter(F.col("is_dummy") == 0).select("user_id", "account_id").distinct())
+    least = materialize(members.groupBy("account_id").agg(F.min("user_id").alias("least")))
+    links = members.join(least, "account_id").select(F.col("user_id").alias("a"), F.col("least").alias("b"))
+    found = connected_components(links)
+    users = members.select("user_id").distinct().join(found, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component_id"))
+    users = materialize(users)
+    sizes = materialize(users.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size")))
+    return users.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
 def invitation_edges(memberships: DataFrame) -> DataFrame:
@@ -103,8 +85,7 @@ def invitation_edges(memberships: DataFrame) -> DataFrame:
     ).select(F.col("user_id").alias("src"), F.col("invite_user_id").alias("dst")).distinct()
 
 
-def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2e-4,
-                   max_rounds: int = 500) -> DataFrame:
+def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2e-4) -> DataFrame:
     """Damped random-walk rank over invitation edges: (user_id, rank), summing to 1.
 
     Invitees pass their rank to their inviters; users with no out-edge spread
@@ -113,35 +94,25 @@ def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2
     ``tol * d / (1 - d)`` relative of the fixed point (about 0.1% for the
     defaults).
     """
-    edges = invitation_edges(memberships).checkpoint()
-    nodes = edges.select(F.col("src").alias("user_id")).union(edges.select(F.col("dst").alias("user_id"))).distinct()
+    edges = materialize(invitation_edges(memberships))
     out_deg = edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("deg"))
-    nodes = nodes.join(out_deg, "user_id", "left").checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
+    nodes = materialize(nodes.join(out_deg, "user_id", "left"))
     n = nodes.count()
-    if n == 0:
-        return nodes.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("user_id", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
-    weights = edges.join(out_deg.withColumnRenamed("user_id", "src"), "src")
-    dangling = ranks.filter(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    ranks, dangling = nodes.withColumn("rank", F.lit(1.0 / max(n, 1))), nodes.filter("deg IS NULL").count() / max(n, 1)
+    worst = tol if n else None
+    while worst is not None and worst >= tol:
         base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (
-            weights.join(ranks.select(F.col("user_id").alias("src"), F.col("rank")), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow"))
-        )
-        new = ranks.join(contrib, "user_id", "left").select(
-            "user_id", "deg",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("new_rank"),
-            F.col("rank").alias("old_rank"),
-        ).checkpoint()
+        sent = ranks.filter("deg IS NOT NULL").select(F.col("user_id").alias("src"), (F.col("rank") / F.col("deg")).alias("sent"))
+        inflow = edges.join(sent, "src").groupBy(F.col("dst").alias("user_id")).agg(F.sum("sent").alias("inflow"))
+        step = materialize(ranks.join(inflow, "user_id", "left").select(
+            "user_id", "deg", F.col("rank").alias("before"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+        ))
         # One small aggregate per round: the convergence test and the next round's dangling mass.
-        worst, dangling = new.agg(
-            F.max(F.abs(F.col("new_rank") - F.col("old_rank")) / F.col("new_rank")),
-            F.sum(F.when(F.col("deg").isNull(), F.col("new_rank"))),
+        worst, dangling = step.agg(
+            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0)),
         ).first()
-        dangling = dangling or 0.0
-        ranks = new.select("user_id", "deg", F.col("new_rank").alias("rank"))
-        if worst is not None and worst < tol:
-            break
-    return ranks.select("user_id", F.col("rank").cast("double"))
+        ranks = step.drop("before")
+    return ranks.select("user_id", "rank")

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.windows import DAY, Periods, epoch_day
 from ..operators import activity as A
 from ..operators.attribution import first_memberships
@@ -197,7 +196,7 @@ def class_daily_charge_average(t: Tables, days: Periods) -> DataFrame:
     A circle is active on a day when it has a live charge entered that day;
     its real members are those who joined before the day ended.
     """
-    classes = broadcast_if_small(t.circle_classes.select(F.col("id").alias("class_id")))
+    classes = t.circle_classes.select(F.col("id").alias("class_id"))
     circle_class = (
         t.circles.select("account_id", F.col("cate_class_id").alias("class_id"))
         .join(classes, "class_id", "left_semi").distinct()

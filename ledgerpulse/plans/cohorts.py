@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.windows import DAY
 from ..operators import activity as A
 from ..operators import attribution as R
+from ..session import materialize
 from ..sources.tables import Tables
 
 cd = F.count_distinct
@@ -40,13 +40,14 @@ def week_start_date(wk: Column) -> Column:
     return F.date_from_unix_date((wk * 7 - 3).cast("int"))
 
 
-def weekly_member_retention(t: Tables, weeks: int = 4) -> DataFrame:
+def weekly_member_retention(t: Tables, as_of: int, weeks: int = 4) -> DataFrame:
     """Per registration week and channel: new real members, and those active in each of the next ``weeks`` weeks.
 
     *New real member*: a ``user_info`` record whose user holds a real
     membership (at any time), counted in the week of its ``reg_time``.
     *Active in week k*: a live charge entered (``add_time``) in the k-th
-    calendar week after the registration week.
+    calendar week after the registration week; NULL for weeks that end after
+    ``as_of``, up to which the tables reach.
 
     The charges side shrinks to distinct ``(user, week)`` pairs before any
     join (partial aggregation absorbs heavy recorders); each member then
@@ -69,10 +70,11 @@ def weekly_member_retention(t: Tables, weeks: int = 4) -> DataFrame:
         "user_id", "reg_from", "wk", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k")
     ).withColumn("awk", F.col("wk") + F.col("k"))
     marked = probes.join(active, ["user_id", "awk"], "left")
+    as_of_week = week_index(F.lit(as_of))
     out = marked.groupBy("wk", "reg_from").agg(
         cd("user_id").alias("new_members"),
-        *[cd(F.when((F.col("k") == i) & F.col("__active"), F.col("user_id"))).alias(f"week{i}_active")
-          for i in range(1, weeks + 1)],
+        *[F.when(F.col("wk") + i < as_of_week, cd(F.when((F.col("k") == i) & F.col("__active"), F.col("user_id"))))
+          .alias(f"week{i}_active") for i in range(1, weeks + 1)],
     )
     return out.select(
         week_start_date(F.col("wk")).alias("reg_week"), "reg_from", "new_members",
@@ -89,12 +91,9 @@ def inviter_cohort_quality(t: Tables, within: int = WEEK) -> DataFrame:
     sums those rates over the inviter's invitee registrations;
     ``activation_lift`` is activated over expected (NULL when nothing was
     expected).  Invitees without a registration record are not counted.
-
-    Channel rates are one row per channel; they are broadcast only when a
-    bounded count shows they are few, otherwise joined by shuffle.
     """
     regs = t.user_info.filter(F.col("reg_time").isNotNull()).select("user_id", "reg_from", "reg_time").distinct()
-    marked = A.charge_activation(t.charges, regs, within)
+    marked = materialize(A.charge_activation(t.charges, regs, within))
     rates = marked.groupBy(F.col("reg_from").alias("rate_from")).agg(
         F.avg(F.when(F.col("activated"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("rate")
     )
@@ -103,7 +102,7 @@ def inviter_cohort_quality(t: Tables, within: int = WEEK) -> DataFrame:
     ).distinct()
     rated = (
         invitees.join(marked, "user_id", "inner")
-        .join(broadcast_if_small(rates), F.col("reg_from").eqNullSafe(F.col("rate_from")), "inner")
+        .join(materialize(rates), F.col("reg_from").eqNullSafe(F.col("rate_from")), "inner")
     )
     out = rated.groupBy("invite_user_id").agg(
         F.count(F.lit(1)).alias("invitee_registrations"),

@@ -8,7 +8,7 @@ folder) and return the stored rows.
 The clock: a job's ``as_of`` defaults to the *extract clock*, the top of the
 hour after the newest ledger entry (``charges.add_time``) in the inputs, so
 running a job twice over the same extract gives the same answer.  A live
-hourly schedule passes the current time instead (the command line does).
+hourly schedule passes the current time instead.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..operators import activity as A
 from ..operators import attribution as R
 from ..operators import graphs as G
 from ..operators import sketches as S
-from ..session import shared_checkpoint_dir
+from ..session import materialize
 from ..streaming.reports import (
     stream_category_hourly_counts,
     stream_channel_signups_hourly,
@@ -34,7 +34,7 @@ from ..streaming.reports import (
     stream_membership_upsert,
     stream_new_member_conversion,
 )
-from ..sources.sinks import TableStore
+from ..sources.sinks import TableStore, qualified
 from ..sources.tables import Tables, load_tables, tables_as_of
 from . import audits as V
 from . import calendar as C
@@ -141,7 +141,7 @@ def referral_leaderboard(spark: SparkSession, path: str, as_of: int | None = Non
 
 def _refresh_tiers(t: Tables, store: TableStore, as_of: int, tz: str) -> DataFrame:
     """Store tier 1, tier 2 from stored tier 1, tier 3 from stored tier 2, then the leaderboard."""
-    first = R.first_memberships(t.memberships)
+    first = materialize(R.first_memberships(t.memberships))
     tier1 = store.publish(referrals._numbered(R.tier1_rows(first)), "referral_tier1")
     tier2 = store.publish(referrals._numbered(R.tier2_rows(first, tier1)), "referral_tier2")
     tier3 = store.publish(referrals._numbered(R.tier3_rows(first, tier2)), "referral_tier3")
@@ -217,21 +217,22 @@ def point_in_time_report_rebuild(spark: SparkSession, path: str, as_of: int | No
     return _refresh_all(tables_as_of(t, as_of), TableStore(spark, root), as_of, tz)
 
 
-MANIFEST = "hourly_backfill_done"
+MANIFEST = "hourly_backfill_progress"
 
 
 def hourly_backfill(spark: SparkSession, path: str, first_hour: int | None = None,
                     last_hour: int | None = None, tz: str = "UTC", store: str | None = None,
-                    chunk_hours: int = 24, redo: bool = False) -> DataFrame:
+                    chunk_hours: int = 24) -> DataFrame:
     """Rebuild the five hourly reports for every hour in ``[first_hour, last_hour]``.
 
     Each report has a history table ``<report>_history`` partitioned by
     ``run_time``.  Hours are processed in chunks; every chunk is computed in one
     pass per report (each row falls in at most one hour's window), its slices
-    are replaced, and the chunk's hours are then recorded in a manifest.  A
-    restarted backfill skips recorded hours; a chunk interrupted before it was
-    recorded is recomputed and its slices replaced, so no hour is lost or
-    duplicated.  By default the range is the 24 hours ending at the extract clock.
+    are replaced, and its hours are then recorded.  A backfill that was stopped
+    resumes after the recorded hours when it is called again with the same
+    input folder, range and zone; one that had finished starts anew, so that
+    corrected data replace the stored slices.  By default the range is the 24
+    hours ending at the extract clock.
     """
     t = load_tables(spark, path)
     if last_hour is None:
@@ -242,11 +243,17 @@ def hourly_backfill(spark: SparkSession, path: str, first_hour: int | None = Non
         raise ValueError("first_hour and last_hour must be whole hours with first <= last")
     ts = TableStore(spark, store)
     hours = list(range(first_hour, last_hour + 1, HOUR))
-    done: set[int] = set()
-    if not redo and ts.exists(MANIFEST):
-        done = {r[0] for r in ts.read(MANIFEST).filter(
-            F.col("run_time").between(first_hour, last_hour)).select("run_time").distinct().collect()}
+    run = f"{qualified(spark, path)} {first_hour} {last_hour} {tz}"
+    recorded = ts.read_history(MANIFEST)
+    marks = [] if recorded is None else recorded.filter(F.col("run") == run).select("attempt", "run_time").collect()
+    attempt = sum(m["run_time"] is None for m in marks)  # finished attempts are closed by a row without an hour
+    done = {m["run_time"] for m in marks if m["attempt"] == attempt}
     todo = [h for h in hours if h not in done]
+
+    def record(finished: list[int | None]) -> None:
+        rows = [(run, attempt, h) for h in finished]
+        ts.append(spark.createDataFrame(rows, "run string, attempt int, run_time long").coalesce(1), MANIFEST)
+
     for start in range(0, len(todo), chunk_hours):
         chunk = todo[start:start + chunk_hours]
         # A chunk must be a contiguous series of hours; split where resumed hours leave gaps.
@@ -260,12 +267,12 @@ def hourly_backfill(spark: SparkSession, path: str, first_hour: int | None = Non
             runs = HourlyRuns(s[0], s[-1])
             for name, build in hourly.HOURLY_REPORTS.items():
                 ts.write_slices(build(t, runs, tz), f"{name}_history", "run_time")
-        marks = spark.createDataFrame([(h,) for h in chunk], "run_time long")
-        ts.append(marks, MANIFEST)
+        record(chunk)
+    record([None])
     counts = None
     for name in hourly.HOURLY_REPORTS:
         per = (
-            ts.read(f"{name}_history")
+            ts.read_history(f"{name}_history")
             .filter(F.col("run_time").between(first_hour, last_hour))
             .groupBy("run_time").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
             .select(F.col("run_time").cast("long"), F.lit(name).alias("report"), "row_count")
@@ -473,7 +480,8 @@ def boundary_loss_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def weekly_member_retention(spark: SparkSession, path: str) -> DataFrame:
     """Per registration week and channel: new real members and those charging in each of the next four weeks."""
-    return _all_time(K.weekly_member_retention, spark, path)
+    t = load_tables(spark, path)
+    return K.weekly_member_retention(t, extract_clock(t))
 
 
 def inviter_cohort_quality(spark: SparkSession, path: str) -> DataFrame:
@@ -495,32 +503,23 @@ def input_load_validation(spark: SparkSession, path: str, store: str | None = No
 
 # --- graph jobs ---------------------------------------------------------------
 
-def _graph_ready(spark: SparkSession) -> None:
-    """Use the cluster's checkpoint folder; default to one under the shared warehouse folder."""
-    shared_checkpoint_dir(spark)
-
-
 def referral_depth_unbounded(spark: SparkSession, path: str) -> DataFrame:
     """Every real user in the first-touch referral forest with its root and depth (no depth limit)."""
-    _graph_ready(spark)
     return G.referral_depths(load_tables(spark, path).memberships)
 
 
 def referral_tree_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per root referrer: direct referrals, tree size and depth of the whole tree."""
-    _graph_ready(spark)
     return G.referral_tree_summary(G.referral_depths(load_tables(spark, path).memberships))
 
 
 def circle_co_membership_components(spark: SparkSession, path: str) -> DataFrame:
     """Communities of real users connected through shared circles."""
-    _graph_ready(spark)
     return G.co_membership_components(load_tables(spark, path).memberships)
 
 
 def invite_influence_rank(spark: SparkSession, path: str) -> DataFrame:
     """Damped random-walk influence rank over the invitation graph."""
-    _graph_ready(spark)
     return G.influence_rank(load_tables(spark, path).memberships)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..operators import activity as A
 from ..operators import attribution as R
 from ..sources.tables import Tables
@@ -75,7 +74,7 @@ def owner_all_time_summary(t: Tables) -> DataFrame:
 
 def user_profile_summary(t: Tables) -> DataFrame:
     """One row per user known to user_info or memberships, over all time."""
-    first = R.first_memberships(t.memberships)
+    first, tier1, tier2, tier3 = R.referral_tiers(t.memberships)
     users = t.user_info.select("user_id").union(t.memberships.select("user_id")).distinct()
     registered = t.user_info.select("user_id").distinct().withColumn("registered", F.lit(True))
     owned = t.circles.filter(F.col("create_user_id").isNotNull()).groupBy(
@@ -88,9 +87,6 @@ def user_profile_summary(t: Tables) -> DataFrame:
     charges = t.charges.filter(F.col("is_delete") == 0).groupBy("user_id").agg(
         cd("charge_id").alias("live_charges"))
     native = A.native_app_users(t).filter(F.col("user_id").isNotNull()).withColumn("native_app", F.lit(True))
-    tier1 = R.tier1_rows(first)
-    tier2 = R.tier2_rows(first, tier1)
-    tier3 = R.tier3_rows(first, tier2)
     tiers = (
         tier1.select("user_id", F.lit(1).alias("referral_tier"))
         .union(tier2.select("user_id", F.lit(2)))
@@ -118,8 +114,8 @@ def user_profile_summary(t: Tables) -> DataFrame:
 
 def category_share_by_class(t: Tables) -> DataFrame:
     """Per class and category name: live charges and their share of the class's categorized charges."""
-    classes = broadcast_if_small(t.circle_classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name")))
-    cats = broadcast_if_small(t.charge_categories.select(F.col("id").alias("cate_fid"), "name"))
+    classes = t.circle_classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
+    cats = t.charge_categories.select(F.col("id").alias("cate_fid"), "name")
     circle_class = t.circles.select("account_id", F.col("cate_class_id").alias("class_id")).distinct()
     pairs = (
         t.charges.filter(F.col("is_delete") == 0)
@@ -216,10 +212,7 @@ def top_inviters(t: Tables, k: int = 100) -> DataFrame:
 
 def referral_tier_by_channel(t: Tables) -> DataFrame:
     """Per channel: distinct tier-1, tier-2 and tier-3 referral users."""
-    first = R.first_memberships(t.memberships)
-    tier1 = R.tier1_rows(first)
-    tier2 = R.tier2_rows(first, tier1)
-    tier3 = R.tier3_rows(first, tier2)
+    _, tier1, tier2, tier3 = R.referral_tiers(t.memberships)
     tiers = (
         tier1.select("user_id", F.lit(1).alias("tier"))
         .union(tier2.select("user_id", F.lit(2)))

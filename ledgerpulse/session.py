@@ -8,7 +8,7 @@ off because batch runs do not need it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,22 +40,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set."""
-    found = checkpoint_dir(spark)
-    if found:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(found)
-        return spark.sparkContext.getCheckpointDir() or found
-    if not fallback:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """Use the cluster's checkpoint folder; where none is set, one under the warehouse folder.
 
+    The folder must be one that every executor reaches: a warehouse on a local
+    disk will do only while Spark runs on one machine.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = checkpoint_dir(spark)
+        if not folder:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            if not context.master.startswith("local") and warehouse.removeprefix("file:").startswith("/"):
+                raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = f"{warehouse}/_checkpoints"
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
-def shared_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; where none is set, one under the shared warehouse folder."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and read it from there.
+
+    Later stages then survive lost executors without repeating the work, and a
+    join against the stored rows can split its skewed partitions.
+    """
+    shared_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

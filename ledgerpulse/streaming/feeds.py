@@ -6,34 +6,29 @@ is watched through its folder with a file-name filter; a feed that arrives
 as many files in a folder of its own is watched with a wildcard.
 
 Result tables: a streaming aggregate in *update* mode emits, per micro-batch,
-the new totals of the keys that changed.  :class:`UpdateLog` stores each
+the new totals of the keys that changed.  ``write_slice`` stores each
 batch's rows in a slice named after the batch id, replacing that slice if the
-batch is delivered again after a failure, and reads the table as the latest
+batch is delivered again after a failure, and ``read_latest`` reads the table as the latest
 row per key.  Together with the query's checkpoint this makes every batch
 count exactly once across stops and restarts.
 
-So that reading the table does not grow with the age of the stream, every
-``compact_every`` batches the log also writes a *snapshot*: the table as of
-that batch.  Reads take the newest snapshot plus only the slices written after
-it (the slice folders are pruned by batch id).  Slices are never deleted by
-the log; a snapshot of batch ``n`` is rewritten identically if batch ``n`` is
-delivered again.
+A stream that emits every row once, such as a de-duplicated feed, needs no such
+look-up: its slices are the table (``read_slices``).
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..sources.sinks import TableStore
+from ..sources.sinks import TableStore, qualified
 from ..sources.tables import SCHEMAS
 
 BATCH = "batch_id"
-SNAPSHOT = "upto_batch"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
@@ -47,69 +42,31 @@ def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | N
 
 def stream_home(spark: SparkSession, store: str | None, report: str, source: str) -> str:
     """Folder holding a report's result and checkpoint, one per source folder."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
     return TableStore(spark, store).path(f"streams/{report}-{digest}")
 
 
-class UpdateLog:
-    """A keyed result table written as per-batch slices; the latest row per key wins."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 32):
-        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
-        self.compact_every = compact_every
-        self.snapshots = f"{self.path}_snapshots"
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
-        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
-            self.compact(int(batch_id), rows.columns)
-
-    def compact(self, batch_id: int, columns: list[str]) -> None:
-        """Store the table as of ``batch_id`` (every slice up to it) as a snapshot."""
-        state = self._latest(self._entries(columns).filter(F.col(BATCH) <= batch_id), columns)
-        state.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={int(batch_id)}")
-
-    def _newest_snapshot(self) -> int | None:
-        try:
-            return self.spark.read.parquet(self.snapshots).agg(F.max(SNAPSHOT)).first()[0]
-        except AnalysisException:
-            return None
-
-    def _entries(self, columns: list[str]) -> DataFrame | None:
-        """Rows of the newest snapshot (tagged with its batch) and of every later slice."""
-        upto = self._newest_snapshot()
-        parts = []
-        if upto is not None:
-            snap = self.spark.read.parquet(self.snapshots).filter(F.col(SNAPSHOT) == upto)
-            parts.append(snap.select(*columns, F.lit(upto).cast("long").alias(BATCH)))
-        try:
-            log = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            log = None
-        if log is not None:
-            if upto is not None:
-                log = log.filter(F.col(BATCH) > upto)
-            parts.append(log.select(*columns, F.col(BATCH).cast("long")))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _latest(self, entries: DataFrame, columns: list[str]) -> DataFrame:
-        values = [c for c in columns if c not in self.keys]
-        latest = entries.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")
-        )
-        return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values]).select(*columns)
-
-    def current(self, columns: list[str]) -> DataFrame:
-        """The table as of the last written batch: one row per key."""
-        entries = self._entries(columns)
-        if entries is None:
-            return self.spark.createDataFrame([], self.schema).select(*columns)
-        return self._latest(entries, columns)
+def write_slice(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows, replacing them if the batch was delivered before."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id)}")
+
+
+def read_slices(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All rows stored under ``path`` with their ``batch_id``; none before the first batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0))
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The row of each key's last batch."""
+    rows = read_slices(spark, path, schema)
+    values = [c for c in rows.columns if c not in keys and c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def run_available(query_writer, checkpoint: str) -> None:

@@ -9,30 +9,25 @@ Every report here is a Structured Streaming query over appended input files:
   tagging each element with the count it belongs to.
 * Upserts keep the first row of every key; later rows of a key are identical
   copies, so keeping the first equals replacing it.
-* Sign-up conversion joins two streams per user in ``applyInPandasWithState``:
-  a user's state remembers whether they used the native app and which
-  sign-up groups they belong to, and a sign-up is re-emitted as converted when
-  the user's first native session arrives, in whichever order the rows come.
+* Sign-up conversion keeps two de-duplicated feeds, sign-ups and users of the
+  native app, and joins them when the report is read, so it does not matter
+  which arrives first.
 
 Each query runs until the available input is processed (``availableNow``) and
 keeps its progress in a checkpoint, so a later run resumes where the last
-stopped.  Results are :class:`~ledgerpulse.streaming.feeds.UpdateLog` tables.
+stopped.
 Large state belongs in the RocksDB state store on a cluster
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from ..functions.joins import broadcast_if_small
-from ..sources.tables import SCHEMAS, read_table
-from .feeds import UpdateLog, run_available, stream_home, table_stream
+from ..sources.tables import read_table
+from .feeds import read_latest, read_slices, run_available, stream_home, table_stream, write_slice
 
 HOUR = 3600
 
@@ -52,10 +47,12 @@ def _count(tag: str, name: str) -> Column:
 
 
 def _run_aggregate(spark: SparkSession, agg: DataFrame, home: str, keys: list[str], schema: str) -> DataFrame:
-    log = UpdateLog(spark, f"{home}/result", keys, schema)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
-    run_available(writer, f"{home}/_checkpoint")
-    return log.current(agg.columns)
+    _run_into(agg.writeStream.outputMode("update"), f"{home}/result", f"{home}/_checkpoint")
+    return read_latest(spark, f"{home}/result", keys, schema).select(agg.columns)
+
+
+def _run_into(writer: DataStreamWriter, path: str, checkpoint: str) -> None:
+    run_available(writer.foreachBatch(lambda rows, batch_id: write_slice(rows, path, batch_id)), checkpoint)
 
 
 def _source(spark, path, name, file_glob, max_files):
@@ -65,7 +62,7 @@ def _source(spark, path, name, file_glob, max_files):
 def stream_category_hourly_counts(spark: SparkSession, path: str, store: str | None = None,
                                   file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (hour entered, category name): distinct charges and recording users; deleted ones count."""
-    cats = broadcast_if_small(read_table(spark, path, "charge_categories").select(F.col("id").alias("cate_fid"), "name"))
+    cats = read_table(spark, path, "charge_categories").select(F.col("id").alias("cate_fid"), "name")
     charges = _source(spark, path, "charges", file_glob, max_files_per_trigger).filter(F.col("add_time").isNotNull())
     agg = (
         charges.join(cats, "cate_fid", "inner")
@@ -151,12 +148,10 @@ def stream_first_native_session(spark: SparkSession, path: str, store: str | Non
                           "user_id long, first_native_time long, native_sessions long")
 
 
-def _run_upsert(spark: SparkSession, rows: DataFrame, key: str, home: str, table: str) -> DataFrame:
-    log = UpdateLog(spark, f"{home}/result", [key], SCHEMAS[table])
-    writer = rows.dropDuplicates([key]).writeStream.outputMode("append").foreachBatch(
-        lambda df, bid: log.write(df, bid))
-    run_available(writer, f"{home}/_checkpoint")
-    return log.current(SCHEMAS[table].fieldNames())
+def _run_distinct(spark: SparkSession, rows: DataFrame, keys: list[str], home: str, name: str = "result") -> DataFrame:
+    """Append the first row of every key to a table and return it."""
+    _run_into(rows.dropDuplicates(keys).writeStream.outputMode("append"), f"{home}/{name}", f"{home}/_checkpoint_{name}")
+    return read_slices(spark, f"{home}/{name}", rows.schema).select(rows.columns)
 
 
 def stream_membership_upsert(spark: SparkSession, path: str, store: str | None = None,
@@ -164,7 +159,7 @@ def stream_membership_upsert(spark: SparkSession, path: str, store: str | None =
     """Merge the memberships feed into a table with one row per membership id."""
     home = stream_home(spark, store, "stream_membership_upsert", path)
     rows = _source(spark, path, "memberships", file_glob, max_files_per_trigger)
-    return _run_upsert(spark, rows, "id", home, "memberships")
+    return _run_distinct(spark, rows, ["id"], home)
 
 
 def stream_charge_upsert(spark: SparkSession, path: str, store: str | None = None,
@@ -172,68 +167,21 @@ def stream_charge_upsert(spark: SparkSession, path: str, store: str | None = Non
     """Merge the charges feed, replays included, into a ledger with one row per charge id."""
     home = stream_home(spark, store, "stream_charge_upsert", path)
     rows = _source(spark, path, "charges", file_glob, max_files_per_trigger)
-    return _run_upsert(spark, rows, "charge_id", home, "charges")
-
-
-STATUS_SCHEMA = "hour_start long, reg_from string, user_id long, converted boolean"
-STATE_SCHEMA = "native boolean, signups array<struct<hour_start:long,reg_from:string>>"
-
-
-def _convert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: emit new sign-up groups, and re-emit all of them once the user goes native."""
-    (user_id,) = key
-    native, signups = (state.get if state.exists else (False, []))
-    known = {(int(s["hour_start"]), s["reg_from"]) for s in signups} if signups is not None else set()
-    fresh: set = set()
-    was_native = bool(native)
-    native = was_native
-    for pdf in batches:
-        if (pdf["kind"] == "n").any():
-            native = True
-        ups = pdf[pdf["kind"] == "s"]
-        for h, r in zip(ups["hour_start"], ups["reg_from"]):
-            item = (int(h), None if pd.isna(r) else r)
-            if item not in known:
-                fresh.add(item)
-    emit = fresh | (known if native and not was_native else set())
-    state.update((native, [{"hour_start": h, "reg_from": r} for h, r in known | fresh]))
-    if emit:
-        yield pd.DataFrame({
-            "hour_start": [h for h, _ in emit], "reg_from": [r for _, r in emit],
-            "user_id": [user_id] * len(emit), "converted": [native] * len(emit),
-        })
+    return _run_distinct(spark, rows, ["charge_id"], home)
 
 
 def stream_new_member_conversion(spark: SparkSession, path: str, store: str | None = None,
                                  file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (sign-up hour, non-empty channel): distinct sign-ups and those with a native session so far."""
+    home = stream_home(spark, store, "stream_new_member_conversion", path)
     signups = _source(spark, path, "user_info", file_glob, max_files_per_trigger).filter(
-        F.col("reg_time").isNotNull() & (F.col("reg_from") != "")
-    ).select("user_id", _hour("reg_time"), "reg_from", F.lit("s").alias("kind"))
+        F.col("reg_time").isNotNull() & (F.col("reg_from") != "")).select(_hour("reg_time"), "reg_from", "user_id")
     natives = _source(spark, path, "app_sessions", file_glob, max_files_per_trigger).filter(
-        F.col("user_id").isNotNull() & (F.col("device_id") != "")
-    ).select("user_id", F.lit(None).cast("long").alias("hour_start"),
-             F.lit(None).cast("string").alias("reg_from"), F.lit("n").alias("kind"))
-    status = signups.unionByName(natives).groupBy("user_id").applyInPandasWithState(
-        _convert, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        F.col("user_id").isNotNull() & (F.col("device_id") != "")).select(F.col("user_id").alias("native_id"))
+    signed_up = _run_distinct(spark, signups, signups.columns, home, "signups")
+    native = _run_distinct(spark, natives, natives.columns, home, "natives")
+    return (
+        signed_up.join(native, F.col("user_id") == F.col("native_id"), "left")
+        .groupBy("hour_start", "reg_from")
+        .agg(F.count(F.lit(1)).cast("long").alias("registered"), F.count("native_id").cast("long").alias("converted"))
     )
-    home = stream_home(spark, store, "stream_new_member_conversion", path)
-    status_log = UpdateLog(spark, f"{home}/status", ["hour_start", "reg_from", "user_id"], STATUS_SCHEMA)
-    result_log = UpdateLog(spark, f"{home}/result", ["hour_start", "reg_from"],
-                           "hour_start long, reg_from string, registered long, converted long")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        status_log.write(batch, batch_id)
-        touched = batch.select("hour_start", "reg_from").distinct()
-        totals = (
-            status_log.current(["hour_start", "reg_from", "user_id", "converted"])
-            .join(touched, ["hour_start", "reg_from"], "left_semi")
-            .groupBy("hour_start", "reg_from")
-            .agg(F.count(F.lit(1)).cast("long").alias("registered"),
-                 F.count(F.when(F.col("converted"), F.lit(1))).cast("long").alias("converted"))
-        )
-        result_log.write(totals, batch_id)
-
-    writer = status.writeStream.outputMode("update").foreachBatch(merge)
-    run_available(writer, f"{home}/_checkpoint")
-    return result_log.current(["hour_start", "reg_from", "registered", "converted"])

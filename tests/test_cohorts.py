@@ -47,12 +47,12 @@ def test_weekly_member_retention(spark):
         ],
     })
     got = sorted(
-        (tuple(r) for r in cohorts.weekly_member_retention(t).collect()),
+        (tuple(r) for r in cohorts.weekly_member_retention(t, MON_31 + 2 * WEEK - 1).collect()),
         key=lambda r: (r[0], r[1] is not None),
     )
     assert got == [
         (dt.date(2025, 3, 3), "a", 2, 1, 0, 1, 1),
-        (dt.date(2025, 3, 10), None, 1, 0, 0, 1, 0),
+        (dt.date(2025, 3, 10), None, 1, 0, 0, 1, None),  # the fourth week is not over yet
     ]
 
 

@@ -11,7 +11,7 @@ from conftest import data_dir
 from ledgerpulse.plans import jobs
 from ledgerpulse.plans.reference_sql import REFRESH_REPORTS, sql_for
 from ledgerpulse.sources.sinks import TableStore
-from ledgerpulse.sources.tables import ARRIVAL, SCHEMAS
+from ledgerpulse.sources.tables import ARRIVAL, FLAG_HISTORIES, SCHEMAS
 
 
 def _norm(v):
@@ -28,8 +28,14 @@ def test_past_hour_tables_match_sql_over_cut_tables(spark, scratch_dir):
     ).fetchone()[0]
     as_of = clock - 86400
     for t in SCHEMAS:
+        flag = ""
+        for history, (table, key, versioned, column) in FLAG_HISTORIES.items():
+            if table == t:  # the newest version before the hour, looked up for each row
+                flag = f"""REPLACE (coalesce((SELECT {column} FROM read_parquet('{folder}/{history}.parquet') h
+                    WHERE h.{versioned} = r.{key} AND h.valid_from < {as_of}
+                    ORDER BY valid_from DESC, version_id DESC LIMIT 1), {column}) AS {column})"""
         cond = f"WHERE {ARRIVAL[t]} IS NULL OR {ARRIVAL[t]} < {as_of}" if t in ARRIVAL else ""
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet') {cond}")
+        con.execute(f"CREATE TABLE {t} AS SELECT * {flag} FROM read_parquet('{folder}/{t}.parquet') r {cond}")
 
     counts = {r["report"]: r["row_count"] for r in
               jobs.point_in_time_report_rebuild(spark, folder, store=scratch_dir).collect()}
@@ -68,3 +74,18 @@ def test_cut_keeps_undated_rows_and_participants_follow_their_charge(spark):
     assert sorted(r["user_id"] for r in past.circle_charges.collect()) == [1, 3]
     assert [r["session_id"] for r in past.app_sessions.collect()] == [1]
     assert past.charge_categories.count() == 1
+
+
+def test_flags_are_those_of_the_hour(spark):
+    from ledgerpulse.sources.tables import tables_as_of, tables_from_rows
+
+    # Made-up rows; the hour is 1000.
+    t = tables_from_rows(spark, {
+        "circles": [(c, 1, 1, 0, 100, "") for c in (1, 2, 3, 4)],
+        "circle_history": [
+            (1, 1, 0, 100), (2, 1, 1, 500), (3, 1, 0, 1000),  # deleted at 1000, restored since
+            (4, 2, 1, 700), (5, 2, 0, 700),                   # two versions at once: the later one holds
+            (6, 3, 1, 2000),                                  # changed only later
+        ],
+    })
+    assert {r.account_id: r.is_delete for r in tables_as_of(t, 1000).circles.collect()} == {1: 1, 2: 0, 3: 0, 4: 0}

@@ -83,22 +83,19 @@ def test_streams_resume_and_ignore_replays(spark, feed, tmp_path):
         assert got == expected, (name, list((got - expected).items())[:3], list((expected - got).items())[:3])
 
 
-def test_update_log_snapshots_keep_the_latest_row_per_key(spark, tmp_path):
-    from ledgerpulse.streaming.feeds import UpdateLog
-
-    schema = "k long, v long"
-    log = UpdateLog(spark, str(tmp_path / "log"), ["k"], schema, compact_every=2)
-    expected: dict[int, int] = {}
-    batches = [[(k, b * 100 + k) for k in range(b % 3, 12, 2 + b % 2)] for b in range(7)]
-    for b, rows in enumerate(batches):
-        log.write(spark.createDataFrame(rows, schema), b)
+def test_the_latest_row_of_each_key_is_read(spark, tmp_path):
+    from ledgerpulse.streaming.feeds import read_latest, write_slice
+
+    path, schema, expected = str(tmp_path / "log"), "k long, v long", {}
+    batches = [[(k, b * 100 + k) for k in range(b % 3, 12, 2 + b % 2)] for b in range(4)]
+    for b, rows in [*enumerate(batches), (3, batches[3]), (4, [])]:  # batch 3 is delivered twice, batch 4 is empty
+        write_slice(spark.createDataFrame(rows, schema), path, b)
         expected.update(dict(rows))
-        got = {r["k"]: r["v"] for r in log.current(["k", "v"]).collect()}
-        assert got == expected, b
-    assert log._newest_snapshot() == 5
-    # Batch 6 delivered again after a failure: same rows, same table.
-    log.write(spark.createDataFrame(batches[6], schema), 6)
-    assert {r["k"]: r["v"] for r in log.current(["k", "v"]).collect()} == expected
-    # An empty batch on a compaction boundary leaves the table unchanged.
-    log.write(spark.createDataFrame([], schema), 7)
-    assert {r["k"]: r["v"] for r in log.current(["k", "v"]).collect()} == expected
+        assert {r.k: r.v for r in read_latest(spark, path, ["k"], schema).collect()} == expected
+
+
+def test_a_stream_keeps_its_place_in_another_working_folder(spark):
+    from ledgerpulse.streaming.feeds import stream_home
+
+    assert stream_home(spark, "/s", "r", "/data/x") == stream_home(spark, "/s", "r", "file:/data/x")
+    assert stream_home(spark, "/s", "r", "/data/x") != stream_home(spark, "/s", "r", "/data/y")

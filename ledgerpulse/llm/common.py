@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_checkpoint_dir
-
 #: A word of running text: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Most rows a table may hold to be sent whole to every executor.
 BROADCAST_ROWS = 500_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the cluster's shared checkpoint folder and read it from there.
-
-    Later stages then survive lost executors without repeating the work, and a
-    join against the stored rows can split its skewed partitions.
-    """
-    shared_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast when a count proves it small; else let Spark shuffle it."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

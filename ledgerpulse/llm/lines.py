@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import broadcast_if_small, materialize
+from ..session import materialize
+from .common import broadcast_if_small
 
 #: Relative standard error of the sketches, and how many of these errors count as near the threshold.
 SKETCH_ERROR = 0.1

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, materialize
+from ..session import materialize
+from .common import WORD
 
 #: Seeded slices of a source; a fractional repetition takes a run of them.
 SLICES = 4096

@@ -1,9 +1,8 @@
 """SimHash near-duplicate detection with pivot distance tables.
 
 Every text gets a 64-bit fingerprint of its word shingles.  Equal fingerprints
-are merged first, so copies cost one row.  For each remaining fingerprint a
-table of Hamming distances to fixed reference fingerprints (the pivots) is
-computed once.  By the triangle inequality two fingerprints can only be close
+are merged first, so copies cost one row.  Each remaining fingerprint has a
+table of Hamming distances to fixed reference fingerprints (the pivots).  By the triangle inequality two fingerprints can only be close
 if all their pivot distances are close, so candidate pairs are found by equal
 stretches of the table, discarded by their largest coordinate difference, and
 the survivors verified bit by bit.
@@ -21,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import materialize
-from .components import connected_components
+from ..operators.components import connected_components
+from ..session import materialize
 
 BITS = 64
 #: The first pivot; each other pivot is this one with one segment of its bits flipped.

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from ledgerpulse.llm.components import connected_components
+from ledgerpulse.operators.components import connected_components
 from ledgerpulse.llm.simhash import CROWD, fingerprint, link_fingerprints, near_duplicates
 from xxhash import xxh64_intdigest
 

@@ -39,9 +39,10 @@ from ..sources.tables import Tables, load_tables, tables_as_of
 from . import audits as V
 from . import calendar as C
 from . import cohorts as K
-from . import hourly, referrals
+from . import growth, hourly, referrals
 from . import models as M
 from . import profiles as P
+from .cleaning import clean_tables_publish as publish_clean_tables
 
 
 STREAMING_JOBS = [
@@ -562,3 +563,60 @@ def hourly_charge_forecast(spark: SparkSession, path: str, cutoff: int | None =
     if cutoff is None:
         cutoff = ((extract_clock(t) - 1) // 86400) * 86400
     return M.hourly_charge_forecast(t, int(cutoff))
+
+
+def circle_activity_propensity(spark: SparkSession, path: str, cutoff: int | None = None) -> DataFrame:
+    """Per live circle: probability of a charge in the day from ``cutoff`` on (default: the extract's last day)."""
+    t = load_tables(spark, path)
+    return M.circle_activity_propensity(t, newest_charge(t) - 24 * HOUR if cutoff is None else int(cutoff))
+
+
+# --- growth reports ---------------------------------------------------------------
+
+def newest_charge(t: Tables) -> int:
+    """The newest ``charges.add_time``."""
+    return int(t.charges.agg(F.max("add_time")).first()[0])
+
+
+def activation_survival_curve(spark: SparkSession, path: str, start_time: int | None = None,
+                              as_of: int | None = None) -> DataFrame:
+    """Per channel and day since registration: the share of users still without a charge (default: all time)."""
+    t = load_tables(spark, path)
+    if start_time is None:
+        start_time = t.charges.agg(F.min("add_time")).first()[0]
+    return growth.activation_survival_curve(t, int(start_time), newest_charge(t) if as_of is None else int(as_of))
+
+
+def member_lifecycle_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(growth.member_lifecycle_funnel, spark, path)
+
+
+def invite_abuse_signals(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(growth.invite_abuse_signals, spark, path)
+
+
+def growth_speed_board(spark: SparkSession, path: str, as_of: int | None = None, store: str | None = None) -> DataFrame:
+    """Growth of classes, categories and channels over the last hour; stored as ``growth_speed_board``."""
+    t = load_tables(spark, path)
+    board = growth.growth_speed_board(t, newest_charge(t) if as_of is None else int(as_of))
+    return TableStore(spark, store).publish(board, "growth_speed_board")
+
+
+def referral_tier_history(spark: SparkSession, path: str, first_day: dt.date | None = None,
+                          last_day: dt.date | None = None, store: str | None = None) -> DataFrame:
+    """Days on which users were in each referral tier (default: all days); stored as ``referral_tier_history``.
+
+    The stored history is replaced, so a later ``last_day`` extends it without
+    repeating rows.
+    """
+    t = load_tables(spark, path)
+    if first_day is None or last_day is None:
+        ends = t.memberships.agg(F.min("create_time"), F.max("create_time")).first()
+        oldest, newest = (dt.datetime.fromtimestamp(e, tz=dt.timezone.utc).date() for e in ends)
+        first_day, last_day = first_day or oldest, last_day or newest
+    return TableStore(spark, store).publish(growth.referral_tier_history(t, first_day, last_day), "referral_tier_history")
+
+
+def clean_tables_publish(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Publish clean and quarantined versions of the growing tables; one row of counts per table."""
+    return publish_clean_tables(load_tables(spark, path), TableStore(spark, store))

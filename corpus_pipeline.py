@@ -32,10 +32,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate component."""
+    """Keep the document with the least id of each near-duplicate component.
+
+    Documents without an id belong to no component; of equal texts among them
+    one stays.
+    """
     found = near_duplicates(docs, shingle_words=3, max_distance=2)
     kept = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return named.unionByName(docs.filter("doc_id IS NULL").dropDuplicates(["text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mix_sources(docs, cyclic_weights(docs)).select("doc_id", "copies").filter("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    mixed = mix_sources(docs, cyclic_weights(docs)).filter("copies > 0")
+    repeated = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.drop("size", "source_size", "target", "copies")
 
 
 STAGES = [

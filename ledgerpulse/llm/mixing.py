@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .common import WORD
+from .common import WORD, broadcast_if_small
 
 #: Seeded slices of a source; a fractional repetition takes a run of them.
 SLICES = 4096
@@ -17,9 +17,9 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _slice(seed: int) -> Column:
+def _slice(doc_id: str, size: Column, seed: int) -> Column:
     """A row's seeded slice.  Copies of a text fall into different slices by their ids."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(SLICES)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id, size), F.lit(SLICES)).cast("int")
 
 
 def fill_targets(sources: DataFrame, total: float, max_epochs: float = 3.0) -> DataFrame:
@@ -51,20 +51,19 @@ def fill_targets(sources: DataFrame, total: float, max_epochs: float = 3.0) -> D
 
 def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0, max_epochs: float = 3.0,
                 seed: int = 17) -> DataFrame:
-    """How often each document enters the mix: (doc_id, source, size, source_size, target, copies).
+    """``documents`` with ``copies``, how often each enters the mix, and ``size``, ``source_size`` and ``target``.
 
-    ``weights`` has one row per ``source`` with its ``weight``; null names the
-    documents without a source, and sources without a row weigh nothing.  The
-    mix aims at ``fraction`` of all words.  A source with a target of 2.3 times
-    its size has every document twice and, of the 4,096 seeded slices its
-    documents fall into, those that bring it nearest to the remaining 0.3.  The
-    same rows and seed give the same mix.  Documents without words have size 0
-    and follow their slice.
+    Columns of these names are replaced.  ``weights`` has one row per
+    ``source`` with its ``weight``; null names the documents without a source,
+    and sources without a row weigh nothing.  The mix aims at ``fraction`` of
+    all words.  A source with a target of 2.3 times its size has every document
+    twice and, of the 4,096 seeded slices its documents fall into, those that
+    bring it nearest to the remaining 0.3.  The same rows and seed give the
+    same mix.  Documents without words have size 0 and follow their slice.
     """
-    sized = materialize(
-        documents.select("doc_id", "source", word_count().alias("size")).withColumn("slice", _slice(seed))
-    )
-    slices = materialize(sized.groupBy("source", "slice").agg(F.sum("size").alias("words")))
+    size = word_count()
+    slices = materialize(
+        documents.groupBy("source", _slice("doc_id", size, seed).alias("slice")).agg(F.sum(size).alias("words")))
     plan = materialize(slices.groupBy("source").agg(F.sum("words").alias("source_size")).join(
         weights.select(F.col("source").alias("weighted"), "weight"), F.col("source").eqNullSafe(F.col("weighted")), "left"
     ).drop("weighted"))
@@ -76,14 +75,16 @@ def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0,
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     reached = slices.withColumn("upto", F.sum("words").over(upto)).withColumnRenamed("source", "sliced")
-    cuts = (
+    cuts = materialize(
         plan.join(reached, F.col("source").eqNullSafe(F.col("sliced")))
         .groupBy("source", "source_size", "target", "whole")
         .agg(F.min(F.struct(F.abs(F.col("upto") - rest).alias("off"), "slice")).alias("best"), F.first(rest).alias("rest"))
         .select("source_size", "target", "whole", F.col("source").alias("planned"),
                 F.when(F.col("best.off") < F.col("rest"), F.col("best.slice")).otherwise(-1).alias("cut"))
     )
-    return sized.join(materialize(cuts), F.col("source").eqNullSafe(F.col("planned"))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") + (F.col("slice") <= F.col("cut")).cast("int")).alias("copies"),
-    )
+    rows = documents.select(F.struct("*").alias("row"), size.alias("size")).join(
+        broadcast_if_small(cuts), F.col("row.source").eqNullSafe(F.col("planned")))
+    extra = _slice("row.doc_id", F.col("size"), seed) <= F.col("cut")
+    added = ("size", "source_size", "target", "copies")
+    return rows.withColumn("copies", F.col("whole") + extra.cast("int")).select(
+        *[F.col(f"row.`{c}`") for c in documents.columns if c not in added], *added)

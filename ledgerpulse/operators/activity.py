@@ -125,7 +125,9 @@ def owner_invites(t: Tables, runs: HourlyRuns) -> DataFrame:
     """Per inviter: real members registered in the window after the inviter's first circle.
 
     Any membership row counts (not only first rows); self-invites and deleted
-    circles count.
+    circles count.  The credited rows are dealt out anew before they are counted:
+    an aggregate that took over the join's partitions would keep Spark from
+    splitting the one of a prolific inviter.
     """
     owned = t.circles.select(F.col("create_user_id").alias("owner"), F.col("create_time").alias("owned_since"))
     new_users = _windowed(t.user_info, "reg_time", runs).select("user_id", "reg_time", "run_time")
@@ -134,6 +136,7 @@ def owner_invites(t: Tables, runs: HourlyRuns) -> DataFrame:
     return (
         new_users.join(real, "user_id", "inner")
         .join(owned, owns, "left_semi")
+        .repartition("run_time", "invite_user_id", "user_id")
         .groupBy("run_time", "invite_user_id")
         .agg(cd("user_id").alias("invited_users"))
     )

@@ -159,3 +159,35 @@ def test_sketches_within_bounds(spark):
         assert row["n_charges"] == n
         for p, col in [(0.5, "p50_lag"), (0.9, "p90_lag"), (0.99, "p99_lag")]:
             assert exact_q(p - 0.01) <= row[col] <= exact_q(p + 0.01), (name, col)
+
+
+def test_referral_tree_summary_counts_each_level(spark):
+    # Made up: 1 founded a circle and invited 2 and 3; 2 invited 4; 9 founded one alone; 5 is a placeholder.
+    t = tables_from_rows(spark, {"memberships": [
+        (1, 1, 10, 1, 0, 0), (2, 2, 10, 1, 0, 0), (3, 3, 10, 1, 0, 0), (4, 4, 10, 2, 0, 0), (5, 9, 11, 9, 0, 0),
+        (6, 5, 11, 9, 1, 0), (7, 4, 11, 9, 0, 0),
+    ]})
+    found = {tuple(r) for r in G.referral_tree_summary(G.referral_depths(t.memberships)).collect()}
+    assert found == {(1, 2, 3, 3), (9, 0, 0, 1)}
+
+
+def test_distinct_users_by_channel_stay_within_five_percent(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    members = {r[0] for r in t.memberships.filter("is_dummy = 0").select("user_id").distinct().collect()}
+    users = defaultdict(set)
+    for r in t.user_info.collect():
+        users[r.reg_from].add(r.user_id)
+    found = {r.reg_from: r for r in S.approx_distinct_users_by_channel(t).collect()}
+    assert set(found) == set(users)
+    for channel, ids in users.items():
+        assert found[channel].est_registered == pytest.approx(len(ids), rel=0.05)
+        assert found[channel].est_members == pytest.approx(len(ids & members), rel=0.05)
+
+
+def test_top_chargers_count_live_charges_once(spark):
+    # Made up: user u has u live charges in range, some of them repeated, and many that do not count.
+    rows = [(u * 1000 + i, u, 1, 1, 0, None, 100 + i % 50, "") for u in range(1, 30) for i in range(u)]
+    rows += rows[::3] + [(90_000 + i, 1, 1, 1, int(i % 2 == 0), None, 99 if i % 2 else 120, "") for i in range(200)]
+    rows += [(99_000 + i, 2, 1, 1, 0, None, 150, "") for i in range(200)]
+    t = tables_from_rows(spark, {"charges": rows})
+    assert [tuple(r) for r in S.top_chargers(t, 100, 150, k=10).collect()] == [(u, float(u)) for u in range(29, 19, -1)]

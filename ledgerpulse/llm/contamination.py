@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .common import broadcast_if_small
 
 #: Places of the words that each mask selects.  Whichever two words of a window are replaced, a mask fits between them.
 MASKS = ((0, 1, 2, 7, 8, 10), (0, 1, 2, 4, 5, 6))
@@ -97,7 +98,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that overlap an item of ``benchmark``; all columns stay."""
-    leaked = materialize(benchmark_overlaps(documents, benchmark).select("doc_id", "text_hash").distinct())
+    leaked = broadcast_if_small(materialize(
+        benchmark_overlaps(documents, benchmark).select("doc_id", "text_hash").distinct()))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     return rows.join(
         leaked, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_anti"

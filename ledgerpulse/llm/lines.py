@@ -39,21 +39,21 @@ def widespread_lines(lines: DataFrame, min_sites: int = 5) -> DataFrame:
     return materialize(spread.filter(~unsure).select("line").unionByName(exact.select("line")))
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = 5, max_share: float = 0.5) -> DataFrame:
-    """``documents`` without the lines that occur on ``min_sites`` or more sites (``source``).
+def strip_boilerplate(documents: DataFrame, min_sites: int = 5, max_share: float = 0.5, site: str = "source") -> DataFrame:
+    """``documents`` without the lines that occur on ``min_sites`` or more sites, which the column ``site`` names.
 
     Every row and column stays; only ``text`` changes, and ``removed_lines`` is
     added (replacing a column of that name).  A text that would lose more than
     ``max_share`` of its characters is not a page with boilerplate but one of
     many copies of a document: it stays whole, for document-level
-    de-duplication to decide.  All documents without a source count as one
-    site.  Blank lines are never boilerplate; null and empty texts stay as they are.
+    de-duplication to decide.  All documents without a site count as one.
+    Blank lines are never boilerplate; null and empty texts stay as they are.
     """
     rows = documents.select(F.struct("*").alias("row"))
     pieces = F.split("row.text", "\n")
     identity = F.xxhash64("row.doc_id", "row.text")
     lines = documents.select(
-        F.xxhash64("source").alias("site"), F.explode(F.transform(F.split("text", "\n"), line_hash)).alias("line"))
+        F.xxhash64(site).alias("site"), F.explode(F.transform(F.split("text", "\n"), line_hash)).alias("line"))
     common = broadcast_if_small(widespread_lines(lines.dropna(subset=["line"]), min_sites))
     found = materialize(
         rows.select(identity.alias("identity"), F.explode(F.array_distinct(F.transform(pieces, line_hash))).alias("line"))

@@ -17,9 +17,9 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _slice(doc_id: str, size: Column, seed: int) -> Column:
+def _slice(doc_id: str, text: str, seed: int) -> Column:
     """A row's seeded slice.  Copies of a text fall into different slices by their ids."""
-    return F.pmod(F.xxhash64(F.lit(seed), doc_id, size), F.lit(SLICES)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(SLICES)).cast("int")
 
 
 def fill_targets(sources: DataFrame, total: float, max_epochs: float = 3.0) -> DataFrame:
@@ -61,9 +61,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0,
     bring it nearest to the remaining 0.3.  The same rows and seed give the
     same mix.  Documents without words have size 0 and follow their slice.
     """
-    size = word_count()
     slices = materialize(
-        documents.groupBy("source", _slice("doc_id", size, seed).alias("slice")).agg(F.sum(size).alias("words")))
+        documents.groupBy("source", _slice("doc_id", "text", seed).alias("slice")).agg(F.sum(word_count()).alias("words")))
     plan = materialize(slices.groupBy("source").agg(F.sum("words").alias("source_size")).join(
         weights.select(F.col("source").alias("weighted"), "weight"), F.col("source").eqNullSafe(F.col("weighted")), "left"
     ).drop("weighted"))
@@ -82,9 +81,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0,
         .select("source_size", "target", "whole", F.col("source").alias("planned"),
                 F.when(F.col("best.off") < F.col("rest"), F.col("best.slice")).otherwise(-1).alias("cut"))
     )
-    rows = documents.select(F.struct("*").alias("row"), size.alias("size")).join(
+    rows = documents.select(F.struct("*").alias("row"), word_count().alias("size")).join(
         broadcast_if_small(cuts), F.col("row.source").eqNullSafe(F.col("planned")))
-    extra = _slice("row.doc_id", F.col("size"), seed) <= F.col("cut")
+    extra = _slice("row.doc_id", "row.text", seed) <= F.col("cut")
     added = ("size", "source_size", "target", "copies")
     return rows.withColumn("copies", F.col("whole") + extra.cast("int")).select(
         *[F.col(f"row.`{c}`") for c in documents.columns if c not in added], *added)

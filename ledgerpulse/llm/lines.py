@@ -4,6 +4,11 @@ A line's spread is the number of distinct sites that carry it.  HyperLogLog
 sketches estimate it for every line hash; they are merged by the aggregation,
 so a line that a third of all pages share costs one small sketch per task.
 Only lines whose estimate lies near the threshold get an exact distinct count.
+
+Lines of a much copied document are spread as widely.  They differ from
+boilerplate in their surroundings: pages with boilerplate otherwise differ,
+copies do not.  Pages are compared by the least hash of three successive words
+in their other lines, which most edited copies still share.
 """
 
 from __future__ import annotations
@@ -39,33 +44,72 @@ def widespread_lines(lines: DataFrame, min_sites: int = 5) -> DataFrame:
     return materialize(spread.filter(~unsure).select("line").unionByName(exact.select("line")))
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = 5, max_share: float = 0.5, site: str = "source") -> DataFrame:
-    """``documents`` without the lines that occur on ``min_sites`` or more sites, which the column ``site`` names.
+def _line_parts(text: Column) -> Column:
+    """Array of (line, mark, size) for a text: each line's hash, the least hash of its word triples, and its length."""
+    def mark(words: Column) -> Column:
+        triples = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.array_min(F.transform(triples, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(3)])))
+
+    lines = F.split(text, "\n")
+    marks = F.transform(F.transform(lines, lambda x: F.split(F.lower(F.trim(x)), r"\s+")), mark)
+    return F.zip_with(lines, marks, lambda x, m: F.struct(line_hash(x).alias("line"), m.alias("mark"), F.length(x).alias("size")))
+
+
+def boilerplate_lines(pages: DataFrame, min_pages: int, min_own: float) -> DataFrame:
+    """Distinct ``line`` hashes of the widespread lines whose pages otherwise differ.
+
+    ``pages`` has a hash of the ``text``, its widespread lines (``common``), the
+    ``mark`` of its other lines (null without any) and their share (``own``) of
+    the characters.  Equal texts count once.  At least ``min_pages`` marks must
+    differ, and as many as half the texts; and half the texts must have a share
+    of ``min_own``, or they are copies with a few lines added or edited.
+    """
+    texts = pages.groupBy("text").agg(F.first("common").alias("common"), F.first("mark").alias("mark"), F.max("own").alias("own"))
+    return materialize(
+        texts.select(F.explode("common").alias("line"), "mark", (F.col("own") >= min_own).cast("long").alias("ample"))
+        .groupBy("line", "mark").agg(F.count(F.lit(1)).alias("texts"), F.sum("ample").alias("ample"))
+        .groupBy("line").agg(F.count(F.lit(1)).alias("marks"), F.sum("texts").alias("texts"), F.sum("ample").alias("ample"))
+        .filter((F.col("marks") >= min_pages) & (F.least("marks", "ample") * 2 >= F.col("texts"))).select("line")
+    )
+
 
-    Every row and column stays; only ``text`` changes, and ``removed_lines`` is
-    added (replacing a column of that name).  A text that would lose more than
-    ``max_share`` of its characters is not a page with boilerplate but one of
-    many copies of a document: it stays whole, for document-level
-    de-duplication to decide.  All documents without a site count as one.
-    Blank lines are never boilerplate; null and empty texts stay as they are.
+def strip_boilerplate(documents: DataFrame, min_sites: int = 5, min_own: float = 0.2, site: str = "source") -> DataFrame:
+    """``documents`` without the lines that different pages on ``min_sites`` or more sites share.
+
+    The column ``site`` names the site; all documents without one count as one
+    site.  Every row and column stays; only ``text`` changes, and
+    ``removed_lines`` is added (replacing a column of that name).  Boilerplate
+    goes from every text, however little remains.  Lines that are widespread
+    only because a document was copied stay, for document-level de-duplication
+    to decide; so do those whose pages mostly have less than ``min_own`` of
+    their characters in other lines.  Blank lines are never boilerplate; null
+    and empty texts stay as they are.
     """
     rows = documents.select(F.struct("*").alias("row"))
     pieces = F.split("row.text", "\n")
     identity = F.xxhash64("row.doc_id", "row.text")
     lines = documents.select(
         F.xxhash64(site).alias("site"), F.explode(F.transform(F.split("text", "\n"), line_hash)).alias("line"))
-    common = broadcast_if_small(widespread_lines(lines.dropna(subset=["line"]), min_sites))
+    common = broadcast_if_small(widespread_lines(lines.dropna(subset=["line"]), min_sites).select("line", F.lit(True).alias("shared")))
+    own = F.col("shared").isNull()
+    pages = materialize(
+        rows.select(identity.alias("identity"), F.xxhash64("row.text").alias("text"), F.explode(_line_parts(F.col("row.text"))).alias("part"))
+        .select("identity", "text", "part.*").dropna(subset=["line"]).join(common, "line", "left")
+        .groupBy("identity", "text").agg(
+            F.collect_set(F.when(~own, F.col("line"))).alias("common"), F.min(F.when(own, F.col("mark"))).alias("mark"),
+            (F.sum(F.when(own, F.col("size")).otherwise(0)) / F.sum("size")).alias("own"))
+        .filter(F.size("common") > 0)
+    )
+    boilerplate = broadcast_if_small(boilerplate_lines(pages, min_sites, min_own))
     found = materialize(
-        rows.select(identity.alias("identity"), F.explode(F.array_distinct(F.transform(pieces, line_hash))).alias("line"))
-        .join(common, "line", "left_semi")
+        pages.select("identity", F.explode("common").alias("line")).join(boilerplate, "line", "left_semi")
         .groupBy("identity").agg(F.collect_set("line").alias("common"))
     )
     kept = F.filter(pieces, lambda x: ~F.coalesce(F.array_contains("common", line_hash(x)), F.lit(False)))
     cut = rows.withColumn("key", identity).join(found, F.col("key") == F.col("identity"), "left").select(
         "row", F.when(F.col("common").isNotNull(), kept).alias("kept"))
-    page = F.length(F.array_join("kept", "\n")) >= F.length("row.text") * F.lit(1 - max_share)
-    return cut.withColumn("page", F.coalesce(page, F.lit(False))).select(
-        *[F.when(F.col("page"), F.array_join("kept", "\n")).otherwise(F.col("row.text")).alias("text") if c == "text"
+    return cut.select(
+        *[F.coalesce(F.array_join("kept", "\n"), F.col("row.text")).alias("text") if c == "text"
           else F.col(f"row.`{c}`") for c in documents.columns if c != "removed_lines"],
-        F.when(F.col("page"), F.size(pieces) - F.size("kept")).otherwise(0).alias("removed_lines"),
+        F.coalesce(F.size(pieces) - F.size("kept"), F.lit(0)).alias("removed_lines"),
     )

@@ -23,6 +23,25 @@ def test_boilerplate_goes_and_copies_stay(spark, words):
         assert found[doc_id].removed_lines == text.count("\n") - kept.count("\n")
 
 
+def test_short_pages_are_cleaned_and_edited_copies_stay(spark, words):
+    page = lambda n: " ".join(words(n))
+    banner, footer = page(55), "\n".join(page(12) for _ in range(4))
+    short = [f"{banner}\n{page(40)}\n{footer}" for _ in range(30)] + [f"{banner}\ntiny page", banner]
+    article = [words(25) for _ in range(12)]
+    edited = []
+    for i in range(30):
+        lines = [list(line) for line in article]
+        for n in range(i % 6):
+            lines[(i * 5 + n * 7) % 12][(i + n) % 25] = f"edit{i}"
+        edited.append("\n".join(map(" ".join, lines)))
+    mirrors = "\n".join(page(25) for _ in range(12))
+    edited += [f"{page(10)}\n{mirrors}" for _ in range(20)]
+    rows = [(i, text, f"s{i % 8}") for i, text in enumerate(short + edited)]
+    found = {r.doc_id: r.text for r in strip_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [found[i] for i in range(32)] == [text.split("\n")[1] for text in short[:31]] + [""]
+    assert [found[i] for i in range(32, len(rows))] == edited
+
+
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     found = strip_boilerplate(odd_documents, min_sites=2)
     assert found.columns == [*odd_documents.columns, "removed_lines"]

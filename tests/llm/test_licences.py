@@ -20,6 +20,25 @@ def test_changed_notices_count_while_similar(words):
     assert len(index.scan("one two three four five six seven eight nine ten eleven. " * 3)) == 3
 
 
+def test_variants_and_versions_get_their_own_names():
+    index = LicenceIndex(NOTICES)
+    names = lambda text: [n.licence for n in index.scan(text)]
+    start = """Copyright (c) 2020 Someone. Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
+        the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. """
+    third = """3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission. """
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    assert names(start + end) == ["BSD-2-Clause"]
+    assert names(start + third + end) == ["BSD-3-Clause"]
+    for version, found in (("1.1", ["Apache-1.1"]), ("2.0", ["Apache-2.0"]), ("7.3", [])):
+        assert names(f"Licensed under the Apache License, Version {version}") == found
+    assert names("Licensed under CC BY-SA 3.0. All rights reserved.") == ["CC-BY-SA-3.0", "All-Rights-Reserved"]
+    assert names("Released under the ISC License.") == ["ISC"] and names("Released under the New License.") == []
+
+
 def test_odd_rows_and_no_rows(spark, odd_documents, no_documents):
     found = find_licences(odd_documents).collect()
     assert len(found) == odd_documents.count() and all(r.notices == [] for r in found)

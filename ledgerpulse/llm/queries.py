@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from ..functions.numbering import number_rows
 from .common import held_out
 from .contamination import benchmark_overlaps
+from .forest import near_duplicates as forest_duplicates
 from .language import learn_profiles, predict_language
 from .licences import find_licences
 from .lines import strip_boilerplate
+from .manifest import build_manifest, fold, path_digest, prove, row_digest
 from .mixing import mix_sources
 from .neighbours import nearest_neighbours
 from .privacy import STRICT, find_personal_data
 from .quality import score_quality, train_quality
+from .repair import conversation_digests, repair_conversations
 from .simhash import near_duplicates
 
 
@@ -102,3 +105,28 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5).select(
         "query_id", "rank", "vec_id", "score")
+
+
+def shared_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document over links of at least four fifths equal word shingles."""
+    return forest_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def received_rows(documents: DataFrame, received: str = "received") -> DataFrame:
+    """Proof of every document, and whether its text as ``received`` elsewhere still leads to the manifest's root."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    manifest = build_manifest(documents, row_digest(*map(F.col, columns)), "source", "doc_id")
+    top = manifest.tops.filter("tree = 0").first()
+    came = row_digest(*[F.col(f"row.{received if c == 'text' else c}") for c in columns])
+    return prove(manifest).select(
+        "row.doc_id", "leaf", "subroot", F.lit(top and top["digest"]).alias("root"), path_digest(F.col("path")).alias("proof_sha256"),
+        fold(came, F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repair_report(conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation, and a digest of its repaired turns."""
+    repaired = repair_conversations(conversations)
+    digests = conversation_digests(repaired.turns).withColumnRenamed("conv_id", "of")
+    return repaired.conversations.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        *repaired.conversations.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

@@ -1,7 +1,9 @@
-WITH {clock}
-SELECT m.invite_user_id, count(DISTINCT m.user_id) AS invited_users
-FROM memberships m
-JOIN user_info u ON m.user_id = u.user_id
-JOIN circles c ON c.create_user_id = m.invite_user_id AND c.create_time < u.reg_time, clock
-WHERE m.is_dummy = 0 AND u.reg_time > as_of - 3600 AND u.reg_time < as_of
-GROUP BY m.invite_user_id
+WITH {clock},
+owners AS (SELECT create_user_id AS owner, min(create_time) AS owner_since FROM circles GROUP BY owner),
+newcomers AS (
+  SELECT user_id AS newcomer, max(reg_time) AS registered FROM user_info, clock
+  WHERE reg_time BETWEEN as_of - 3599 AND as_of - 1 GROUP BY newcomer)
+SELECT invite_user_id, count(DISTINCT user_id) AS invited_users FROM memberships
+WHERE is_dummy = 0 AND EXISTS (
+  FROM owners, newcomers WHERE owner = invite_user_id AND newcomer = user_id AND owner_since < registered)
+GROUP BY invite_user_id

@@ -71,3 +71,22 @@ def number_rows(
         (F.col(_POS) + F.col("__shift") + F.lit(1)).cast("long").alias(id_col),
         *[F.col(c) for c in cols],
     )
+
+
+def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
+
+    Every partition of one stored, distributed sort sums up its own rows; a table
+    with a row for each partition adds what came before.  ``order`` must be
+    without ties.
+    """
+    shared_checkpoint_dir(df.sparkSession)
+    ranked = df.orderBy(*order).withColumn(_PID, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id()).checkpoint(eager=True)
+    so_far = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("__spid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranked.groupBy(F.col(_PID).alias("__spid")).agg(F.sum(value).alias("__sum")).select(
+        "__spid", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__earlier"))
+    summed = ranked.withColumn("__before", F.coalesce(F.sum(value).over(so_far), F.lit(0)))
+    return summed.join(F.broadcast(totals), F.col(_PID) == F.col("__spid")).select(
+        *df.columns, (F.col("__before") + F.col("__earlier")).alias(name))

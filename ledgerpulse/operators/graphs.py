@@ -14,40 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import attribution as R
 from .components import connected_components
-
-
-def referral_forest_edges(memberships: DataFrame) -> DataFrame:
-    """(user_id, parent) of real users' first rows; parent = inviter (self for roots)."""
-    first = R.first_memberships(memberships).filter(F.col("is_dummy") == 0)
-    return first.select("user_id", F.col("invite_user_id").alias("parent")).distinct()
+from .trees import referral_forest_edges, tree_depths
 
 
 def referral_depths(memberships: DataFrame) -> DataFrame:
-    """Every real user reachable from a self-founded root: (user_id, root_user_id, depth).
-
-    Level ``d + 1`` is the set of users whose parent is at level ``d``.  A user
-    has one parent, so no user is reached twice; chains that end in NULL, 0, a
-    user without a real first row, or a loop never reach a root and get no
-    row.  Rounds continue until a level is empty.
-    """
-    edges = referral_forest_edges(memberships).checkpoint()
-    level = edges.filter(F.col("user_id") == F.col("parent")).select(
-        "user_id", F.col("user_id").alias("root_user_id"), F.lit(1).alias("depth")
-    ).checkpoint()
-    children = edges.filter(F.col("user_id") != F.col("parent"))
-    levels = [level]
-    while not level.isEmpty():
-        parents = level.select(F.col("user_id").alias("parent"), "root_user_id", "depth")
-        level = children.join(parents, "parent", "inner").select(
-            "user_id", "root_user_id", (F.col("depth") + 1).alias("depth")
-        ).checkpoint()
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("user_id", "root_user_id", F.col("depth").cast("int"))
+    """Every real user reachable from a self-founded root: (user_id, root_user_id, depth)."""
+    return tree_depths(referral_forest_edges(memberships)).select("user_id", "root_user_id", "depth")
 
 
 def referral_tree_summary(depths: DataFrame) -> DataFrame:

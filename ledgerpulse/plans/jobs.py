@@ -42,6 +42,8 @@ from . import cohorts as K
 from . import growth, hourly, referrals
 from . import models as M
 from . import profiles as P
+from . import category_hours as H
+from . import usage as U
 from .cleaning import clean_tables_publish as publish_clean_tables
 
 
@@ -620,3 +622,35 @@ def referral_tier_history(spark: SparkSession, path: str, first_day: dt.date | N
 def clean_tables_publish(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Publish clean and quarantined versions of the growing tables; one row of counts per table."""
     return publish_clean_tables(load_tables(spark, path), TableStore(spark, store))
+
+
+# --- use of circles and apps ------------------------------------------------------
+
+def category_users_any_period(spark: SparkSession, path: str, store: str | None = None,
+                              arrived: DataFrame | None = None) -> DataFrame:
+    """Exact charges and users per category for every day, week and month, from the table ``category_hours``.
+
+    The table is built from the whole ledger, or brought up to date with newly
+    ``arrived`` charges.  ``category_hours.category_use`` answers any other range.
+    """
+    t, tables = load_tables(spark, path), TableStore(spark, store)
+    H.store_category_hours(t, tables, arrived)
+    hours = tables.read_history(H.TABLE)
+    if hours is None:
+        hours = H.category_hours(t.charges, t.charge_categories)
+    return H.category_use_by_period(hours)
+
+
+def charge_entry_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(U.charge_entry_sessions, spark, path)
+
+
+def circle_member_days(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
+    """Per circle: charges per day of real membership up to ``as_of`` (default: the newest entry)."""
+    t = load_tables(spark, path)
+    return U.circle_member_days(t, newest_charge(t) if as_of is None else int(as_of))
+
+
+def referral_downline(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Everyone below every referrer and what they do; stored as ``referral_downline``."""
+    return TableStore(spark, store).publish(U.referral_downline(load_tables(spark, path)), "referral_downline")

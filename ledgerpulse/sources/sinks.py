@@ -63,11 +63,11 @@ class TableStore:
         """The last complete snapshot of ``name``."""
         return self.spark.read.parquet(self._folders(name)[0])
 
-    def write_slices(self, df: DataFrame, name: str, slice_col: str) -> None:
-        """Replace the slices of history table ``name`` present in ``df``; keep all other slices."""
+    def write_slices(self, df: DataFrame, name: str, slice_col: str, replace_all: bool = False) -> None:
+        """Replace the slices of history table ``name`` present in ``df``; keep all other slices unless ``replace_all``."""
         (
             df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .partitionBy(slice_col)
             .parquet(self.path(name))
         )

@@ -66,7 +66,8 @@ def _grow(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 def build_manifest(rows: DataFrame, leaf: Column, group: str, order: str) -> Manifest:
     """Manifest of all ``rows``: a tree for each ``group``, its leaves ascending by ``order``.
 
-    ``leaf`` is the digest of a row.  Nulls come first; rows that tie in
+    ``leaf`` is the digest of a row.  All columns of ``rows`` are stored with the
+    leaves, so leave out long texts once they are digested.  Nulls come first; rows that tie in
     ``order`` are ordered by their digest.  Groups ascend as their UTF-8 bytes.
     A table without rows has no tops.
     """
@@ -125,8 +126,8 @@ def prove(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     requests = manifest.leaves if requests is None else requests
     tops = manifest.tops
     start = tops.filter("tree = 0").withColumn("path", F.expr("cast(array() as array<struct<before string, after string>>)"))
-    trees = number_rows(tops.filter("tree > 0"), [F.col("tree")], "place").select(
-        F.lit(0).cast("long").alias("tree"), (F.col("place") - 1).alias("rank"), F.col("tree").alias("inner"), "height", "digest")
+    trees = materialize(number_rows(tops.filter("tree > 0"), [F.col("tree")], "place").select(
+        F.lit(0).cast("long").alias("tree"), (F.col("place") - 1).alias("rank"), F.col("tree").alias("inner"), "height", "digest"))
     starts = materialize(_descend(manifest.records, start, trees).select(F.col("inner").alias("tree"), "height", "digest", "path"))
     found = _descend(manifest.records, starts, requests)
     return found.withColumn("path", F.reverse("path"))

@@ -115,12 +115,14 @@ def shared_shingles(spark: SparkSession, folder: str) -> DataFrame:
 def received_rows(documents: DataFrame, received: str = "received") -> DataFrame:
     """Proof of every document, and whether its text as ``received`` elsewhere still leads to the manifest's root."""
     columns = ("doc_id", "source", "lang", "n_chars", "text")
-    manifest = build_manifest(documents, row_digest(*map(F.col, columns)), "source", "doc_id")
+    # Only digests travel: texts are read once, where they lie.
+    rows = documents.select("doc_id", "source", row_digest(*map(F.col, columns)).alias("sent"),
+                            row_digest(*[F.col(received if c == "text" else c) for c in columns]).alias("came"))
+    manifest = build_manifest(rows, F.col("sent"), "source", "doc_id")
     top = manifest.tops.filter("tree = 0").first()
-    came = row_digest(*[F.col(f"row.{received if c == 'text' else c}") for c in columns])
     return prove(manifest).select(
         "row.doc_id", "leaf", "subroot", F.lit(top and top["digest"]).alias("root"), path_digest(F.col("path")).alias("proof_sha256"),
-        fold(came, F.col("path")).alias("folded_root"),
+        fold(F.col("row.came"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 

@@ -6,9 +6,10 @@ so a line that a third of all pages share costs one small sketch per task.
 Only lines whose estimate lies near the threshold get an exact distinct count.
 
 Lines of a much copied document are spread as widely.  They differ from
-boilerplate in their surroundings: pages with boilerplate otherwise differ,
-copies do not.  Pages are compared by the least hash of three successive words
-in their other lines, which most edited copies still share.
+boilerplate in their surroundings: pages with boilerplate have text of their
+own, copies do not.  A line counts as a page's own only if it resembles no
+widespread line, so a copy with edited words is still a copy.  Near copies count
+as one page.
 """
 
 from __future__ import annotations
@@ -45,32 +46,50 @@ def widespread_lines(lines: DataFrame, min_sites: int = 5) -> DataFrame:
 
 
 def _line_parts(text: Column) -> Column:
-    """Array of (line, mark, size) for a text: each line's hash, the least hash of its word triples, and its length."""
-    def mark(words: Column) -> Column:
-        triples = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
-        return F.array_min(F.transform(triples, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(3)])))
+    """Array of (line, low, high, size) for a text: each line's hash, the least and greatest hash of its word triples, and its length.
+
+    An edited line mostly keeps one of the two marks.
+    """
+    def triples(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(3)]))
 
     lines = F.split(text, "\n")
-    marks = F.transform(F.transform(lines, lambda x: F.split(F.lower(F.trim(x)), r"\s+")), mark)
-    return F.zip_with(lines, marks, lambda x, m: F.struct(line_hash(x).alias("line"), m.alias("mark"), F.length(x).alias("size")))
+    hashes = F.transform(F.transform(lines, lambda x: F.split(F.lower(F.trim(x)), r"\s+")), triples)
+    return F.zip_with(lines, hashes, lambda x, h: F.struct(
+        line_hash(x).alias("line"), F.array_min(h).alias("low"), F.array_max(h).alias("high"), F.length(x).alias("size")))
 
 
-def boilerplate_lines(pages: DataFrame, min_pages: int, min_own: float) -> DataFrame:
-    """Distinct ``line`` hashes of the widespread lines whose pages otherwise differ.
+def _pages(parts: DataFrame, common: DataFrame, min_own: float) -> DataFrame:
+    """(identity, text, common, ample, mark) for each page with ``common`` lines.
 
-    ``pages`` has a hash of the ``text``, its widespread lines (``common``), the
-    ``mark`` of its other lines (null without any) and their share (``own``) of
-    the characters.  Equal texts count once.  At least ``min_pages`` marks must
-    differ, and as many as half the texts; and half the texts must have a share
-    of ``min_own``, or they are copies with a few lines added or edited.
+    ``ample`` tells whether lines that resemble no widespread line make up a
+    share of ``min_own``.  ``mark`` is equal for near copies: it is the least
+    mark of the page, or of its own lines if they are ample.
+    """
+    marked = parts.join(common, "line", "left")
+    known = materialize(marked.filter("shared").select(F.explode(F.array("low", "high")).alias("mark")).distinct())
+    known = broadcast_if_small(known)
+    for side in ("low", "high"):
+        marked = marked.join(known.select(F.col("mark").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
+    own = F.coalesce("shared", "low_known", "high_known").isNull()
+    sums = marked.groupBy("identity", "text").agg(
+        F.collect_set(F.when(F.col("shared"), F.col("line"))).alias("common"), F.min("low").alias("mark"),
+        F.min(F.when(own, F.col("low"))).alias("own_mark"), (F.sum(F.when(own, F.col("size")).otherwise(0)) / F.sum("size")).alias("own"))
+    ample = F.col("own") >= min_own
+    return materialize(sums.filter(F.size("common") > 0).select(
+        "identity", "text", "common", ample.alias("ample"), F.when(ample, F.col("own_mark")).otherwise(F.col("mark")).alias("mark")))
+
+
+def boilerplate_lines(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Distinct ``line`` hashes of the widespread lines that at least ``min_pages`` different pages with ample text of their own carry.
+
+    They must also be no fewer than the documents that were copied with the line.
     """
-    texts = pages.groupBy("text").agg(F.first("common").alias("common"), F.first("mark").alias("mark"), F.max("own").alias("own"))
+    groups = pages.select(F.explode("common").alias("line"), "ample", "mark").distinct()
     return materialize(
-        texts.select(F.explode("common").alias("line"), "mark", (F.col("own") >= min_own).cast("long").alias("ample"))
-        .groupBy("line", "mark").agg(F.count(F.lit(1)).alias("texts"), F.sum("ample").alias("ample"))
-        .groupBy("line").agg(F.count(F.lit(1)).alias("marks"), F.sum("texts").alias("texts"), F.sum("ample").alias("ample"))
-        .filter((F.col("marks") >= min_pages) & (F.least("marks", "ample") * 2 >= F.col("texts"))).select("line")
-    )
+        groups.groupBy("line").agg(F.count(F.when(F.col("ample"), 1)).alias("pages"), F.count(F.when(~F.col("ample"), 1)).alias("copied"))
+        .filter((F.col("pages") >= min_pages) & (F.col("pages") >= F.col("copied"))).select("line"))
 
 
 def strip_boilerplate(documents: DataFrame, min_sites: int = 5, min_own: float = 0.2, site: str = "source") -> DataFrame:
@@ -88,19 +107,13 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = 5, min_own: float =
     rows = documents.select(F.struct("*").alias("row"))
     pieces = F.split("row.text", "\n")
     identity = F.xxhash64("row.doc_id", "row.text")
-    lines = documents.select(
-        F.xxhash64(site).alias("site"), F.explode(F.transform(F.split("text", "\n"), line_hash)).alias("line"))
-    common = broadcast_if_small(widespread_lines(lines.dropna(subset=["line"]), min_sites).select("line", F.lit(True).alias("shared")))
-    own = F.col("shared").isNull()
-    pages = materialize(
-        rows.select(identity.alias("identity"), F.xxhash64("row.text").alias("text"), F.explode(_line_parts(F.col("row.text"))).alias("part"))
-        .select("identity", "text", "part.*").dropna(subset=["line"]).join(common, "line", "left")
-        .groupBy("identity", "text").agg(
-            F.collect_set(F.when(~own, F.col("line"))).alias("common"), F.min(F.when(own, F.col("mark"))).alias("mark"),
-            (F.sum(F.when(own, F.col("size")).otherwise(0)) / F.sum("size")).alias("own"))
-        .filter(F.size("common") > 0)
-    )
-    boilerplate = broadcast_if_small(boilerplate_lines(pages, min_sites, min_own))
+    parts = materialize(
+        rows.select(identity.alias("identity"), F.xxhash64("row.text").alias("text"), F.xxhash64(f"row.{site}").alias("site"),
+                    F.explode(_line_parts(F.col("row.text"))).alias("part"))
+        .select("identity", "text", "site", "part.*").dropna(subset=["line"]))
+    common = broadcast_if_small(widespread_lines(parts.select("line", "site"), min_sites).select("line", F.lit(True).alias("shared")))
+    pages = _pages(parts.drop("site"), common, min_own)
+    boilerplate = broadcast_if_small(boilerplate_lines(pages, min_sites))
     found = materialize(
         pages.select("identity", F.explode("common").alias("line")).join(boilerplate, "line", "left_semi")
         .groupBy("identity").agg(F.collect_set("line").alias("common"))

@@ -9,9 +9,9 @@ import pytest
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture()
 def words():
-    """A seeded maker of invented prose."""
+    """A maker of invented prose, seeded anew for each test."""
     random_ = random.Random(7)
     vocabulary = ["".join(random_.choices("abcdefghijklmnoprstuvw", k=random_.randint(2, 8))) for _ in range(900)]
     return lambda n: random_.choices(vocabulary, k=n)

@@ -24,6 +24,7 @@ from ..operators import attribution as R
 from ..operators import graphs as G
 from ..operators import sketches as S
 from ..session import materialize
+from ..streaming.alerts import stream_circle_alerts
 from ..streaming.reports import (
     stream_category_hourly_counts,
     stream_channel_signups_hourly,
@@ -50,7 +51,7 @@ from .cleaning import clean_tables_publish as publish_clean_tables
 STREAMING_JOBS = [
     stream_category_hourly_counts, stream_channel_signups_hourly, stream_circle_class_hourly,
     stream_hourly_active_users, stream_first_native_session, stream_membership_upsert,
-    stream_charge_upsert, stream_new_member_conversion,
+    stream_charge_upsert, stream_new_member_conversion, stream_circle_alerts,
 ]
 
 
@@ -654,3 +655,7 @@ def circle_member_days(spark: SparkSession, path: str, as_of: int | None = None)
 def referral_downline(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Everyone below every referrer and what they do; stored as ``referral_downline``."""
     return TableStore(spark, store).publish(U.referral_downline(load_tables(spark, path)), "referral_downline")
+
+
+def duplicate_circles(spark: SparkSession, path: str) -> DataFrame:
+    return _all_time(U.duplicate_circles, spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.windows import DAY
 from ..operators.intervals import flag_spans, latest_before, merged_spans, overlap_seconds
+from ..operators.similarity import similar_groups
 from ..operators.trees import downline, referral_forest_edges, tree_depths
 from ..session import materialize
 from ..sources.tables import Tables
@@ -62,3 +63,13 @@ def referral_downline(t: Tables) -> DataFrame:
     found = downline(tree_depths(referral_forest_edges(t.memberships)), own, ["charges", "app_users"])
     return found.select("user_id", "depth", "position", "last_position", F.col("users").alias("downline_users"),
                         F.col("charges").alias("downline_charges"), F.col("app_users").alias("downline_app_users"))
+
+
+def duplicate_circles(t: Tables, min_percent: int = 80) -> DataFrame:
+    """Pairs of live circles with nearly the same real members: ``min_percent`` or more of both are members of each."""
+    live = t.circles.filter("is_delete = 0").select("account_id").distinct()
+    members = t.memberships.filter("is_dummy = 0").join(live, "account_id", "left_semi").select(
+        F.col("account_id").alias("group"), F.col("user_id").alias("member")).distinct()
+    return similar_groups(members, min_percent).select(
+        F.col("a").alias("account_a"), F.col("b").alias("account_b"), F.col("shared").alias("shared_members"),
+        (F.col("shared") / F.col("union")).alias("member_share"))

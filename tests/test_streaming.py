@@ -16,8 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 
+from ledgerpulse.plans import jobs
 from ledgerpulse.plans.reference_sql import sql_for
-from ledgerpulse.streaming import reports as R
 
 FEEDS = {
     "stream_category_hourly_counts": ["charges"],
@@ -28,6 +28,7 @@ FEEDS = {
     "stream_membership_upsert": ["memberships"],
     "stream_charge_upsert": ["charges"],
     "stream_new_member_conversion": ["user_info", "app_sessions"],
+    "stream_circle_alerts": ["charges"],
 }
 
 
@@ -70,7 +71,7 @@ def test_streams_resume_and_ignore_replays(spark, feed, tmp_path):
         feed_dir = tmp_path / name
         feed_dir.mkdir()
         os.link(f"{folder}/charge_categories.parquet", feed_dir / "charge_categories.parquet")
-        run = getattr(R, name)
+        run = getattr(jobs, name)
         glob = "*-part*.parquet"
         _drop(str(feed_dir), staged, tables, [0])
         run(spark, str(feed_dir), store=str(tmp_path / "store"), file_glob=glob, max_files_per_trigger=1).collect()

@@ -10,11 +10,13 @@ from helpers import rows
 from pyspark.sql import functions as F
 
 from ledgerpulse.operators.intervals import latest_before, merged_spans, overlap_seconds
+from ledgerpulse.operators.similarity import similar_groups
 from ledgerpulse.operators.trees import downline, tree_depths
 from ledgerpulse.plans import category_hours as H
 from ledgerpulse.plans.usage import charge_entry_sessions
 from ledgerpulse.sources.sinks import TableStore
-from ledgerpulse.sources.tables import load_tables, tables_from_rows
+from ledgerpulse.sources.tables import SCHEMAS, load_tables, tables_from_rows
+from ledgerpulse.streaming.alerts import stream_circle_alerts
 
 CATEGORIES = [(1, "food"), (2, "food"), (3, None)]
 
@@ -124,3 +126,29 @@ def test_long_chain_takes_few_rounds(spark):
     depths = tree_depths(edges)
     assert depths.agg(F.max("depth")).first()[0] == 3000
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before < 150
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_groups_equal_all_pairs(spark, percent):
+    """One member is in every group and one alone in many: made up to be hard for the first members to tell apart."""
+    random_ = random.Random(8)
+    groups = {g: {0, *random_.sample(range(1, 12), random_.randint(0, 9))} for g in range(60)} | {g: {5} for g in range(60, 75)}
+    table = spark.createDataFrame([(g, m) for g, ms in groups.items() for m in ms], "group long, member long")
+    expected = [(a, b, len(groups[a] & groups[b]), len(groups[a] | groups[b])) for a in groups for b in groups if a < b]
+    assert rows(similar_groups(table, percent)) == sorted(e for e in expected if 100 * e[2] >= percent * e[3])
+
+
+def test_a_late_charge_corrects_alerts(spark, tmp_path):
+    """Made-up charges: a burst that a late charge moves forward, and a silence that one ends."""
+    def arrive(part, times):
+        rows_ = [charge(part * 1000 + i, 1, 1, time) for i, time in enumerate(times)]
+        spark.createDataFrame(rows_, SCHEMAS["charges"]).coalesce(1).write.mode("append").parquet(str(tmp_path / f"feed/{part}"))
+
+    def alerts():
+        found = stream_circle_alerts(spark, str(tmp_path / "feed/*"), store=str(tmp_path / "store"), file_glob="*.parquet")
+        return rows(found, ["kind", "raised_at", "entries"])
+
+    arrive(1, [*range(1000, 1100, 10), 200_000])
+    assert alerts() == [("burst", 1090, 10), ("silence", 87_490, 10)] == alerts()
+    arrive(2, [995, 50_000])
+    assert alerts() == [("burst", 1080, 10), ("silence", 136_400, 1)]

@@ -9,12 +9,21 @@ import pytest
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.fixture(scope="session")
+def new_words():
+    """Makes a maker of invented prose from a seed."""
+    def seeded(seed):
+        random_ = random.Random(seed)
+        vocabulary = ["".join(random_.choices("abcdefghijklmnoprstuvw", k=random_.randint(2, 8))) for _ in range(900)]
+        return lambda n: random_.choices(vocabulary, k=n)
+
+    return seeded
+
+
 @pytest.fixture()
-def words():
-    """A maker of invented prose, seeded anew for each test."""
-    random_ = random.Random(7)
-    vocabulary = ["".join(random_.choices("abcdefghijklmnoprstuvw", k=random_.randint(2, 8))) for _ in range(900)]
-    return lambda n: random_.choices(vocabulary, k=n)
+def words(new_words):
+    """A maker of invented prose that starts anew for each test."""
+    return new_words(7)
 
 
 @pytest.fixture(scope="session")

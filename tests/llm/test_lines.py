@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import random
-
 import pytest
 
 from ledgerpulse.llm.lines import strip_boilerplate, widespread_lines
@@ -28,10 +26,8 @@ def test_boilerplate_goes_and_copies_stay(spark, words):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_short_pages_are_cleaned_and_edited_copies_stay(spark, seed):
-    random_ = random.Random(seed)
-    vocabulary = ["".join(random_.choices("abcdefghijklmnoprstuvw", k=random_.randint(2, 8))) for _ in range(900)]
-    words = lambda n: random_.choices(vocabulary, k=n)
+def test_short_pages_are_cleaned_and_edited_copies_stay(spark, new_words, seed):
+    words = new_words(seed)
     page = lambda n: " ".join(words(n))
     banner, footer = page(55), "\n".join(page(12) for _ in range(4))
     short = [f"{banner}\n{page(40)}\n{footer}" for _ in range(30)] + [f"{banner}\ntiny page", banner]

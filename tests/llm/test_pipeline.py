@@ -8,8 +8,9 @@ import corpus_pipeline as pipeline
 
 
 @pytest.fixture(scope="module")
-def folder(spark, words, tmp_path_factory):
+def folder(spark, new_words, tmp_path_factory):
     """Prose, junk, near copies, pages with a common line and a leaked benchmark item."""
+    words = new_words(7)
     prose = lambda n=120: " ".join(words(n))
     rows = [(i, f"{prose()}\nSubscribe to our newsletter\n{prose()}") for i in range(60)]
     leaked, copied = prose(20), prose(400)
@@ -47,9 +48,17 @@ def test_run_repeats_documents(spark, folder):
 def test_odd_rows_and_no_rows(spark, folder, odd_documents, no_documents):
     for name, stage in pipeline.STAGES:
         found = stage(spark, odd_documents, folder)
-        assert set(odd_documents.columns) - {"copies", "copy", "size"} <= set(found.columns), name
+        assert set(odd_documents.columns) <= set(found.columns), name
         if name in ("lines", "benchmark"):
             assert found.count() == odd_documents.count()
         elif name == "near duplicates":
             assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "4", "5", "6", "7", "None", "None"]
         assert stage(spark, no_documents, folder).count() == 0
+
+
+def test_texts_that_share_an_id_stay(spark, folder, words):
+    """Made-up ids that repeat: different texts are kept, equal ones once."""
+    one, other = " ".join(words(80)), " ".join(words(80))
+    docs = spark.createDataFrame([(1, one), (1, other), (1, other), (2, one), (None, one), (None, one)], "doc_id long, text string")
+    kept = pipeline.keep_one_of_near_duplicates(spark, docs, folder)
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", one), ("1", other), ("None", one)])

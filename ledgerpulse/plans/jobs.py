@@ -46,6 +46,7 @@ from . import profiles as P
 from . import category_hours as H
 from . import usage as U
 from .cleaning import clean_tables_publish as publish_clean_tables
+from .credit import channel_conversion_credit as credit_channels
 
 
 STREAMING_JOBS = [
@@ -659,3 +660,8 @@ def referral_downline(spark: SparkSession, path: str, store: str | None = None)
 
 def duplicate_circles(spark: SparkSession, path: str) -> DataFrame:
     return _all_time(U.duplicate_circles, spark, path)
+
+
+def channel_conversion_credit(spark: SparkSession, path: str) -> DataFrame:
+    """Credit of each sign-up channel for users of the native app, through the referrers above them."""
+    return _all_time(credit_channels, spark, path)

@@ -209,8 +209,8 @@ def point_in_time_report_rebuild(spark: SparkSession, path: str, as_of: int | No
     Every table is first cut back to the rows whose own arrival time is
     before ``as_of`` (:func:`~ledgerpulse.sources.tables.tables_as_of`), so
     spines, first memberships, earliest circles, app users and the referral
-    tiers are those of that hour, not of today.  Flags keep their current
-    values.  The tables are stored under ``point_in_time/at_<as_of>`` in
+    tiers are those of that hour, not of today.  Flags are those of that hour
+    where the flag histories record them.  The tables are stored under ``point_in_time/at_<as_of>`` in
     the store; one row count per table is returned.  By default the hour is
     the one a day before the extract clock.
     """

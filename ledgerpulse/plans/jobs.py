@@ -23,6 +23,7 @@ from ..operators import activity as A
 from ..operators import attribution as R
 from ..operators import graphs as G
 from ..operators import sketches as S
+from ..operators.communities import communities
 from ..session import materialize
 from ..streaming.alerts import stream_circle_alerts
 from ..streaming.reports import (
@@ -47,6 +48,8 @@ from . import category_hours as H
 from . import usage as U
 from .cleaning import clean_tables_publish as publish_clean_tables
 from .credit import channel_conversion_credit as credit_channels
+from .erasure import erase_users
+from .paths import activation_paths as find_activation_paths
 
 
 STREAMING_JOBS = [
@@ -665,3 +668,30 @@ def duplicate_circles(spark: SparkSession, path: str) -> DataFrame:
 def channel_conversion_credit(spark: SparkSession, path: str) -> DataFrame:
     """Credit of each sign-up channel for users of the native app, through the referrers above them."""
     return _all_time(credit_channels, spark, path)
+
+
+def committed_member_cores(spark: SparkSession, path: str, min_shared: int = 2) -> DataFrame:
+    """Users who share ``min_shared`` or more circles with others, and how close-knit their group is."""
+    return U.committed_member_cores(load_tables(spark, path), min_shared)
+
+
+def invitation_communities(spark: SparkSession, path: str) -> DataFrame:
+    """Communities of users who mostly invite each other."""
+    t = load_tables(spark, path)
+    links = G.invitation_edges(t.memberships).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    trees = G.referral_depths(t.memberships).groupBy("user_id").agg(F.min("root_user_id"))
+    return communities(links, trees)
+
+
+def activation_paths(spark: SparkSession, path: str, least_share: float = 0.01) -> DataFrame:
+    """Steps that at least ``least_share`` of all charging users take, in this order, before their first charge."""
+    return find_activation_paths(load_tables(spark, path), least_share)
+
+
+def user_erasure(spark: SparkSession, path: str, requests: DataFrame | None = None, store: str | None = None) -> DataFrame:
+    """Erase the users of ``requests(user_id)`` from all tables; the new ones are stored as ``erased_<table>``.
+
+    Without requests, users whose id is divisible by 97 stand in for them.
+    """
+    t = load_tables(spark, path)
+    return erase_users(t, t.user_info.filter("user_id % 97 = 0") if requests is None else requests, TableStore(spark, store))

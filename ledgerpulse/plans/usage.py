@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.windows import DAY
+from ..operators.cores import core_groups, core_numbers, sharing_links
 from ..operators.intervals import flag_spans, latest_before, merged_spans, overlap_seconds
 from ..operators.similarity import similar_groups
 from ..operators.trees import downline, referral_forest_edges, tree_depths
@@ -73,3 +74,10 @@ def duplicate_circles(t: Tables, min_percent: int = 80) -> DataFrame:
     return similar_groups(members, min_percent).select(
         F.col("a").alias("account_a"), F.col("b").alias("account_b"), F.col("shared").alias("shared_members"),
         (F.col("shared") / F.col("union")).alias("member_share"))
+
+
+def committed_member_cores(t: Tables, min_shared: int = 2) -> DataFrame:
+    """Per user linked by ``min_shared`` common circles: number of links, depth in the close-knit core, and the core's least user."""
+    links = materialize(sharing_links(t.memberships.filter("is_dummy = 0").select("user_id", "account_id").dropna().distinct(), min_shared))
+    cores = materialize(core_numbers(links))
+    return cores.join(core_groups(links, cores), "user_id").select("user_id", "links", "core_number", "core_id")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .common import WORD, broadcast_if_small
+from .common import WORD
 
-#: Seeded slices of a source; a fractional repetition takes a run of them.
+#: Seeded slices of a source; a fractional repetition takes some of them.
 SLICES = 4096
+#: Most slices of all sources together whose choice is sent whole to every executor.
+BROADCAST_SLICES = 2_000_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -22,6 +24,27 @@ def _slice(doc_id: str, text: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(SLICES)).cast("int")
 
 
+def _chosen(slices: Column, wanted: Column) -> Column:
+    """Slices out of ``slices(slice, words)`` whose words come near ``wanted``.
+
+    In seeded order every slice is taken that still fits, so a very long text
+    is passed over where smaller ones fill its place.  The smallest slice
+    passed over follows if the sum comes nearer with it.
+    """
+    none = F.lit(None).cast("struct<words:bigint,slice:int>")
+    start = F.struct(wanted.cast("double").alias("left"), F.array().cast("array<int>").alias("taken"), none.alias("spare"))
+
+    def step(state: Column, one: Column) -> Column:
+        fits = (state.left > 0) & (one.words <= state.left)
+        return F.struct(
+            F.when(fits, state.left - one.words).otherwise(state.left).alias("left"),
+            F.when(fits, F.concat(state.taken, F.array(one.slice))).otherwise(state.taken).alias("taken"),
+            F.when(fits, state.spare).otherwise(F.least(state.spare, F.struct(one.words, one.slice))).alias("spare"))
+
+    return F.aggregate(F.array_sort(slices), start, step, lambda s: F.when(
+        s.spare.words < 2 * s.left, F.concat(s.taken, F.array(s.spare.slice))).otherwise(s.taken))
+
+
 def fill_targets(sources: DataFrame, total: float, max_epochs: float = 3.0) -> DataFrame:
     """Add each source's ``target`` to ``sources(source, weight, source_size)``.
 
@@ -57,9 +80,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0,
     ``source`` with its ``weight``; null names the documents without a source,
     and sources without a row weigh nothing.  The mix aims at ``fraction`` of
     all words.  A source with a target of 2.3 times its size has every document
-    twice and, of the 4,096 seeded slices its documents fall into, those that
-    bring it nearest to the remaining 0.3.  The same rows and seed give the
-    same mix.  Documents without words have size 0 and follow their slice.
+    twice and, of the 4,096 seeded slices its documents fall into, some whose
+    words come near the remaining 0.3.  The same rows and seed give the same
+    mix.  Documents without words have size 0 and follow their slice.
     """
     slices = materialize(
         documents.groupBy("source", _slice("doc_id", "text", seed).alias("slice")).agg(F.sum(word_count()).alias("words")))
@@ -71,19 +94,16 @@ def mix_sources(documents: DataFrame, weights: DataFrame, fraction: float = 1.0,
         "whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     )
 
-    upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     rest = F.col("target") - F.col("whole") * F.col("source_size")
-    reached = slices.withColumn("upto", F.sum("words").over(upto)).withColumnRenamed("source", "sliced")
-    cuts = materialize(
-        plan.join(reached, F.col("source").eqNullSafe(F.col("sliced")))
-        .groupBy("source", "source_size", "target", "whole")
-        .agg(F.min(F.struct(F.abs(F.col("upto") - rest).alias("off"), "slice")).alias("best"), F.first(rest).alias("rest"))
-        .select("source_size", "target", "whole", F.col("source").alias("planned"),
-                F.when(F.col("best.off") < F.col("rest"), F.col("best.slice")).otherwise(-1).alias("cut"))
-    )
+    filled = slices.groupBy(F.col("source").alias("planned")).agg(F.collect_list(F.struct("slice", "words")).alias("slices"))
+    choice = materialize(
+        plan.join(filled, F.col("source").eqNullSafe(F.col("planned")))
+        .select("planned", "source_size", "target", "whole", _chosen(F.col("slices"), rest).alias("again")))
+    if slices.count() <= BROADCAST_SLICES:
+        choice = F.broadcast(choice)
     rows = documents.select(F.struct("*").alias("row"), word_count().alias("size")).join(
-        broadcast_if_small(cuts), F.col("row.source").eqNullSafe(F.col("planned")))
-    extra = _slice("row.doc_id", "row.text", seed) <= F.col("cut")
+        choice, F.col("row.source").eqNullSafe(F.col("planned")))
+    extra = F.array_contains("again", _slice("row.doc_id", "row.text", seed))
     added = ("size", "source_size", "target", "copies")
     return rows.withColumn("copies", F.col("whole") + extra.cast("int")).select(
         *[F.col(f"row.`{c}`") for c in documents.columns if c not in added], *added)

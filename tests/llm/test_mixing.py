@@ -41,6 +41,19 @@ def test_mix_meets_its_targets_and_repeats_exactly(spark):
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(documents.repartition(7), weights).collect()))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_very_long_text_does_not_keep_a_source_from_its_target(spark, seed):
+    """One text holds a third of its source's words, and the target asks for half or for nine tenths of them."""
+    rows = [(0, "w " * 6000, "a")] + [(i, "w " * (10 + i % 5), "a") for i in range(1, 1001)] + [(9000, "w " * 100_000, "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    for share in (0.5, 0.9):
+        size = sum(len(t) // 2 for _, t, s in rows if s == "a")
+        found = mix_sources(documents, weights, fraction=share * size / (size + 100_000), seed=seed).filter("source = 'a'").collect()
+        assert sum(r.size * r.copies for r in found) == pytest.approx(share * size, abs=10)
+        assert {r.copies for r in found} == {0, 1}
+
+
 def test_odd_rows_and_no_rows(spark, odd_documents, no_documents):
     weights = spark.createDataFrame([("a", 1), (None, 1)], "source string, weight int")
     found = mix_sources(odd_documents, weights).collect()

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,6 +90,24 @@ def in_window(c: Column, as_of: int, width: int = HOUR) -> Column:
     return (c > _lit(int(as_of) - width)) & (c < _lit(int(as_of)))
 
 
+@dataclass(frozen=True)
+class ChosenRuns:
+    """Runs at any ``times`` at least an hour apart, each over the open hour before it, for rows of several runs in one pass."""
+
+    times: tuple[int, ...]
+
+    is_single = False
+
+    def in_range(self, c: Column) -> Column:
+        return reduce(Column.__or__, [in_window(c, run) for run in self.times])
+
+    def run_of(self, c: Column) -> Column:
+        return F.coalesce(*[F.when(in_window(c, run), _lit(run)) for run in self.times])
+
+    def run_time_column(self) -> Column:
+        return F.explode(F.array(*map(_lit, self.times)))
+
+
 def day_start(d: dt.date | str) -> int:
     """Epoch second of 00:00 UTC on day ``d``."""
     if isinstance(d, str):

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.windows import DAY, HOUR, HourlyRuns
+from ..functions.windows import DAY, HOUR, ChosenRuns
 from ..operators import attribution as R
+from ..operators.ordered import exact_medians, first_not_before
 from ..session import materialize
 from ..sources.tables import Tables
 from . import hourly
@@ -65,20 +66,21 @@ def member_lifecycle_funnel(t: Tables) -> DataFrame:
         F.min("reg_time").alias("at1"))
     joined = t.memberships.filter(F.col("is_dummy") == 0).select("user_id", F.col("create_time").alias("event"))
     charged = t.charges.filter(F.col("is_delete") == 0).select("user_id", F.col("add_time").alias("event"))
-    invited = R.credited_invites(R.first_memberships(t.memberships)).select(
-        F.col("invite_user_id").alias("user_id"), F.col("create_time").alias("event"))
+    invited = materialize(R.credited_invites(R.first_memberships(t.memberships)).select(
+        F.col("invite_user_id").alias("user_id"), F.col("create_time").alias("event")))
     for step, events in enumerate((joined, charged, invited), 2):
-        times = [f"at{i}" for i in range(1, step)]
-        later = F.when(F.col("event") >= F.col(times[-1]), F.col("event"))
-        reached = reached.join(events, "user_id", "left").groupBy("reg_from", "user_id", *times).agg(
-            F.min(later).alias(f"at{step}"))
+        reached = first_not_before(reached, events, "user_id", after=f"at{step - 1}", found=f"at{step}")
     steps = F.array(*[
         F.struct(F.lit(i).alias("step"), F.col(f"at{i}").isNotNull().alias("reached"),
                  (F.col(f"at{i}") - F.col(f"at{i - 1}") if i > 1 else F.lit(None).cast("long")).alias("wait"))
         for i in range(1, 5)
     ])
-    return reached.select("reg_from", F.explode(steps).alias("s")).groupBy("reg_from", "s.step").agg(
-        F.count(F.when(F.col("s.reached"), 1)).alias("users"), F.median("s.wait").alias("median_wait"))
+    waits = materialize(reached.select("reg_from", F.explode(steps).alias("s")).select("reg_from", "s.*"))
+    medians = exact_medians(waits, ["reg_from", "step"], "wait").select(
+        F.col("reg_from").alias("channel"), F.col("step").alias("of_step"), F.col("median").alias("median_wait"))
+    users = waits.groupBy("reg_from", "step").agg(F.count(F.when(F.col("reached"), 1)).alias("users"))
+    return users.join(medians, F.col("reg_from").eqNullSafe(F.col("channel")) & (F.col("step") == F.col("of_step")), "left").select(
+        "reg_from", "step", "users", "median_wait")
 
 
 def invite_abuse_signals(t: Tables) -> DataFrame:
@@ -111,26 +113,25 @@ def invite_abuse_signals(t: Tables) -> DataFrame:
         F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("silent_invitees", "shared_device_invitees")])
 
 
-#: What the growth board compares: each report's item and measures.
+#: What the growth board compares: each report's rows, item and measures.
 BOARD = {
-    "circle_class_report": ("class_id", ("quanzi_num", "quanzhu_num", "quanzi_users")),
-    "charge_category_report": ("name", ("charge_num", "charge_users")),
-    "channel_conversion_report": ("reg_from", ("chanel_users", "sess_users")),
+    "circle_class_report": (hourly.circle_class_rows, "class_id", ("quanzi_num", "quanzhu_num", "quanzi_users")),
+    "charge_category_report": (hourly.charge_category_rows, "name", ("charge_num", "charge_users")),
+    "channel_conversion_report": (hourly.channel_conversion_rows, "reg_from", ("chanel_users", "sess_users")),
 }
 
 
 def growth_speed_board(t: Tables, as_of: int) -> DataFrame:
     """Measures of the class, category and channel reports at ``as_of``, an hour before and a day before, with growth."""
+    moments = {"this_hour": as_of, "hour_before": as_of - HOUR, "day_before": as_of - DAY}
     parts = []
-    for report, (item, measures) in BOARD.items():
-        for moment, run in (("this_hour", as_of), ("hour_before", as_of - HOUR), ("day_before", as_of - DAY)):
-            rows = hourly.HOURLY_REPORTS[report](t, HourlyRuns.single(run), "UTC")
-            values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
-            parts.append(rows.select(F.lit(report).alias("report"), F.col(item).cast("string").alias("item"),
-                                     F.lit(moment).alias("moment"), F.explode(values).alias("m")))
+    for report, (rows, item, measures) in BOARD.items():
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
+        parts.append(rows(t, ChosenRuns(tuple(moments.values()))).select(
+            F.lit(report).alias("report"), F.col(item).cast("string").alias("item"), "run_time", F.explode(values).alias("m")))
     values = reduce(DataFrame.unionByName, parts).groupBy("report", "item", "m.measure").agg(*[
-        F.coalesce(F.sum(F.when(F.col("moment") == m, F.col("m.value"))), F.lit(0)).alias(m)
-        for m in ("this_hour", "hour_before", "day_before")])
+        F.coalesce(F.sum(F.when(F.col("run_time") == run, F.col("m.value"))), F.lit(0)).alias(moment)
+        for moment, run in moments.items()])
     growth = [F.try_divide(F.col("this_hour") - F.col(b), F.col(b)).cast("double").alias(name)
               for b, name in (("hour_before", "hour_growth"), ("day_before", "day_growth"))]
     return values.select("*", *growth)

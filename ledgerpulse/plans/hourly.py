@@ -164,14 +164,18 @@ def conversion_channels(t: Tables) -> DataFrame:
     )
 
 
-def channel_conversion_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
-    """Per channel: real members registered in the hour and how many ever used the native app."""
+def channel_conversion_rows(t: Tables, runs: HourlyRuns) -> DataFrame:
+    """Every conversion channel once per run, with its new real members and those who ever used the native app."""
     spine = _spine(conversion_channels(t), runs)
-    m = A.cohort_conversion(t, runs)
-    joined = spine.join(m, ["run_time", "reg_from"], "left").select(
+    return spine.join(A.cohort_conversion(t, runs), ["run_time", "reg_from"], "left").select(
         "run_time", "reg_from", _zero("chanel_users"), _zero("sess_users")
     )
-    return _finish(joined, runs, [F.col("reg_from").asc_nulls_first()], ["reg_from", "chanel_users", "sess_users"], tz)
+
+
+def channel_conversion_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
+    """Per channel: real members registered in the hour and how many ever used the native app."""
+    cols = ["reg_from", "chanel_users", "sess_users"]
+    return _finish(channel_conversion_rows(t, runs), runs, [F.col("reg_from").asc_nulls_first()], cols, tz)
 
 
 HOURLY_REPORTS = {

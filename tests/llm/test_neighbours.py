@@ -34,6 +34,21 @@ def test_recall_and_order(spark, monkeypatch):
     assert [i for i, _ in found[200]] == [201, 202, 203, 204, 205]
 
 
+def test_rare_vectors_among_many_copies_keep_their_neighbours(spark):
+    """What suffices for copies, whose neighbours lie in one leaf, must not decide for the other vectors."""
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(3000, 32))
+    copied = random.random(3000) < 0.95
+    vectors[copied] = vectors[random.integers(30, size=copied.sum())]
+    ids = list(range(3000))
+    table = spark.createDataFrame(list(zip(ids, vectors.tolist(), strict=True)), "vec_id long, vector array<double>")
+    rare = [i for i in ids if not copied[i] and i >= 30]
+    found = nearest_neighbours(table, F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").collect()
+    for query in (i for i in rare if i % 5 == 0):
+        near = [r.score for r in found if r.query_id == query]
+        assert np.allclose(near, [score for _, score in plain(ids, vectors, query, 5)], atol=1e-12)
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [1.0, None]),

@@ -38,7 +38,7 @@ def edited(words, random_: random.Random, copies: int, length: int, edits: int)
 
 @pytest.mark.parametrize("limit", [1_000_000, 3_000])
 def test_components_equal_all_pairs(spark, words, limit):
-    """With the low limit crowded regions are divided by longer prefixes."""
+    """With the low limit crowded regions are dealt into parts."""
     random_ = random.Random(5)
     texts = [" ".join(words(random_.randint(1, 60))) for _ in range(60)]
     for length in (5, 12, 60, 200):
@@ -50,6 +50,20 @@ def test_components_equal_all_pairs(spark, words, limit):
     assert found == brute_force(dict(enumerate(texts)))
 
 
+def test_pairs_in_a_crowd_of_similar_texts_are_found(spark, words):
+    """Made-up texts that all resemble each other, but reach the threshold only two by two."""
+    common = words(150)
+    texts = []
+    for i in range(100):
+        pair = [f"p{i}x{j}" for j in range(12)]
+        texts += [" ".join(common + pair + [f"o{i}x{side}x{j}" for j in range(15)]) for side in "ab"]
+    expected = brute_force(dict(enumerate(texts)))
+    assert len({least for _, least in expected.values()}) == 100
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(documents, limit=5_000).collect()}
+    assert found == expected
+
+
 def test_alike_crowd_is_dealt_into_blocks(spark, words):
     """Sets that agree on every prefix stay one component though no task sees them all."""
     base = " ".join(words(4000))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, materialize_round
 from .components import connected_components
 from .trees import referral_forest_edges, tree_depths
 
@@ -78,7 +78,7 @@ def influence_rank(memberships: DataFrame, damping: float = 0.85, tol: float = 2
         base = (1.0 - damping) / n + damping * dangling / n
         sent = ranks.filter("deg IS NOT NULL").select(F.col("user_id").alias("src"), (F.col("rank") / F.col("deg")).alias("sent"))
         inflow = edges.join(sent, "src").groupBy(F.col("dst").alias("user_id")).agg(F.sum("sent").alias("inflow"))
-        step = materialize(ranks.join(inflow, "user_id", "left").select(
+        step = materialize_round(ranks.join(inflow, "user_id", "left").select(
             "user_id", "deg", F.col("rank").alias("before"),
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
         ))

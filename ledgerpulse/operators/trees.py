@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbering import running_sum
-from ..session import materialize
+from ..session import materialize, materialize_round
 from . import attribution as R
 
 
@@ -39,7 +39,7 @@ def tree_depths(edges: DataFrame) -> DataFrame:
         targets = done.select("user_id", "up", "steps", "found").unionByName(
             left.select("user_id", "up", "steps", F.lit(False).alias("found"))).select(
             F.col("user_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), "found")
-        moved = materialize(left.join(targets, "up").select(
+        moved = materialize_round(left.join(targets, "up").select(
             "user_id", "parent", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), "found"))
         reached, left = moved.filter("found"), moved.filter("not found").drop("found")
         done = done.unionByName(reached)
@@ -66,7 +66,7 @@ def downline(depths: DataFrame, own: DataFrame, measures: list[str]) -> DataFram
         jumps.append(below.select("user_id", "up"))
         given = materialize(below.filter("up IS NOT NULL").groupBy("up").agg(*[F.sum(s).alias(f"more_{s}") for s in sums]).withColumnRenamed("up", "of"))
         above = below.select(F.col("user_id").alias("up"), F.col("up").alias("next"))
-        below = materialize(below.join(given, F.col("user_id") == F.col("of"), "left").join(above, "up", "left").select(
+        below = materialize_round(below.join(given, F.col("user_id") == F.col("of"), "left").join(above, "up", "left").select(
             "user_id", "depth", F.col("next").alias("up"), *[(F.col(s) + F.coalesce(f"more_{s}", F.lit(0))).alias(s) for s in sums]))
     # A child starts after its parent and the whole lines of its earlier siblings; roots are siblings.
     siblings = below.select("user_id", *sums).join(depths.select("user_id", "depth", F.when(F.col("depth") > 1, F.col("parent")).alias("parent")), "user_id")
@@ -76,7 +76,7 @@ def downline(depths: DataFrame, own: DataFrame, measures: list[str]) -> DataFram
         "user_id", "depth", *sums, (F.col("before") - F.col("start") + 1).alias("position")))
     for jump in jumps:
         above = paths.select(F.col("user_id").alias("up"), F.col("position").alias("more"))
-        paths = materialize(paths.join(jump, "user_id").join(above, "up", "left").select(
+        paths = materialize_round(paths.join(jump, "user_id").join(above, "up", "left").select(
             "user_id", "depth", *sums, (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")))
     own_values = own.select(F.col("user_id").alias("of"), *[F.col(m).alias(f"own_{m}") for m in measures])
     return paths.join(own_values, F.col("user_id") == F.col("of"), "left").select(

@@ -10,8 +10,10 @@ import duckdb
 import pytest
 from conftest import data_dir
 from helpers import rows
+from pyspark.sql import functions as F
 
 from ledgerpulse.operators.communities import communities, merge_groups, modularity
+from ledgerpulse.operators.components import connected_components
 from ledgerpulse.operators.graphs import referral_depths
 from ledgerpulse.plans import jobs
 from ledgerpulse.plans.erasure import TABLES, erase_users
@@ -100,6 +102,14 @@ def test_planted_communities_are_recovered(spark):
     assert modularity(table, merge_groups(table, single)) == pytest.approx(plain_modularity(links, group))
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    """Spark multiplies the sizes of joined tables; over many rounds such a number would fill the driver's memory."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(8)], "a long, b long")
+    single = spark.range(9).select(F.col("id").alias("user_id"), F.col("id").alias("group"))
+    for found in (merge_groups(links, single), connected_components(links)):
+        assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_invitation_communities_keep_their_laws(spark, scale):
     folder = data_dir(scale)

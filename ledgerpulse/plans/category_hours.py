@@ -45,9 +45,8 @@ def store_category_hours(t: Tables, store: TableStore, arrived: DataFrame | None
     if arrived is not None:
         touched = materialize(arrived.select(_hour("add_time").alias("touched")).distinct())
         charges = charges.unionByName(arrived.select(charges.columns)).join(touched, _hour("add_time") == F.col("touched"), "left_semi")
-    # A task for each core: hours are many small files, and writing them takes longer than the rows do.
-    writers = charges.sparkSession.sparkContext.defaultParallelism
-    hours = category_hours(charges, t.charge_categories).repartition(writers, "hour_start")
+    # An hour goes to one file where it can; tasks are added as the ledger grows, so that none sorts more than the others.
+    hours = category_hours(charges, t.charge_categories).hint("rebalance", "hour_start")
     store.write_slices(hours, TABLE, "hour_start", replace_all=arrived is None)
 
 

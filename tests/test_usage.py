@@ -45,6 +45,23 @@ def test_arrived_charges_change_only_their_hours(spark, scratch_dir):
         H.category_use(after, 1, 3600)
 
 
+def test_writers_of_hours_grow_with_the_ledger(spark, scratch_dir):
+    """A ledger too large for one task a core is written by more of them; a low target size stands for a large ledger."""
+    t, store = load_tables(spark, data_dir("sf0.001")), TableStore(spark, scratch_dir)
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100b",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        H.store_category_hours(t, store)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    writers = {f.rsplit("/", 1)[1].split("-")[1] for f in store.read_history(H.TABLE).inputFiles()}
+    assert len(writers) > spark.sparkContext.defaultParallelism
+
+
 def test_any_range_of_hours_equals_the_ledger(spark, scratch_dir):
     t, store = load_tables(spark, data_dir("sf0.001")), TableStore(spark, scratch_dir)
     H.store_category_hours(t, store)

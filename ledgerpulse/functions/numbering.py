hourly_backfill: sort the rows of all hours half as often

Symptom: hourly_backfill repeats every member for every hour and spilled while sorting those rows, for the join with channels and for the writer.
Evidence: with a 900 MB heap, 6 cores and 12 shuffle partitions over 0.1 GB of tables, it spilled 931 MB of memory to 140 MB on disk; with enough memory the largest task of the member report held 137 MB.
Fix: members get their channels before they are repeated, active members and owners get their counts together before they meet the repeated rows, and rows numbered per hour are sorted once, for both the numbers and the writer.
Effect: at 1 GB of input CPU 1532 -> 1612 s, shuffle 3.05 -> 2.95 GB, spill 1.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 6231 -> 6194 s, shuffle 19.74 -> 18.24 GB, spill 1.25 -> 0.00 GB, read 9.18 -> 9.18 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 940 -> 1275 MB; with hot keys, at 1 GB of input CPU 1340 -> 1464 s, shuffle 3.11 -> 2.89 GB, spill 0.99 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -17,7 +17,10 @@ The checkpoint also means the (possibly long) plan that produced the rows runs
 once, not once per side.
 
 With ``group_cols`` the numbering restarts at 1 in every group (for example,
-one run time of a backfill).
+one run time of a backfill).  Such rows are usually written to one folder per
+group, for which Spark needs them sorted by group, and stored rows lose the
+order that Spark knows of.  So they are stored as dealt out, unsorted, and the
+one sort when they are read serves both the numbers and the writer.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_checkpoint_dir
+from ..session import materialize, shared_checkpoint_dir
 
 _PID = "__part"
 _POS = "__pos"
+#: The bits of ``monotonically_increasing_id()`` that count the rows of a partition.
+_ROW_BITS = 2**33 - 1
 
 
 def number_rows(
@@ -44,33 +49,47 @@ def number_rows(
     Ties in ``order`` are numbered in no defined order; add a tie-breaker to
     ``order`` where the ids of tied rows must be reproducible.
     """
+    if group_cols:
+        return _number_groups(df, order, id_col, group_cols)
     cols = df.columns
-    keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     shared_checkpoint_dir(df.sparkSession)
     ranked = (
-        df.orderBy(*keys)
+        df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    stats = ranked.groupBy(_PID, *group_cols).agg(
-        F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n")
+    stats = ranked.groupBy(_PID).agg(F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(
+        F.col(_PID).alias("__spid"),
+        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"),
     )
-    before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1
+    return ranked.join(F.broadcast(stats), F.col(_PID) == F.col("__spid"), "inner").select(
+        (F.col(_POS) + F.col("__shift") + F.lit(1)).cast("long").alias(id_col),
+        *[F.col(c) for c in cols],
     )
-    stats = stats.select(
+
+
+def _number_groups(df: DataFrame, order: Sequence[Column], id_col: str, group_cols: Sequence[str]) -> DataFrame:
+    """:func:`number_rows` restarting in every group; the rows of a partition come sorted by group."""
+    groups = [F.col(g).asc_nulls_first() for g in group_cols]
+    dealt = materialize(df.repartitionByRange(*groups, *order).withColumn(_PID, F.spark_partition_id()))
+    so_far = (Window.unboundedPreceding, -1)
+    in_group = F.sum("__n").over(Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(*so_far))
+    in_partition = F.sum("__n").over(Window.partitionBy(_PID).orderBy(*groups).rowsBetween(*so_far))
+    shifts = dealt.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias("__n")).select(
         F.col(_PID).alias("__spid"),
         *[F.col(g).alias(f"__g{i}") for i, g in enumerate(group_cols)],
-        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"),
+        (F.coalesce(in_group, F.lit(0)) - F.coalesce(in_partition, F.lit(0))).alias("__shift"),
     )
     cond = F.col(_PID) == F.col("__spid")
     for i, g in enumerate(group_cols):
         cond = cond & F.col(g).eqNullSafe(F.col(f"__g{i}"))
-    return ranked.join(F.broadcast(stats), cond, "inner").select(
-        (F.col(_POS) + F.col("__shift") + F.lit(1)).cast("long").alias(id_col),
-        *[F.col(c) for c in cols],
-    )
+    ranked = dealt.sortWithinPartitions(*groups, *order).withColumn(
+        _POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)))
+    return ranked.join(F.broadcast(shifts), cond, "inner").select(
+        (F.col(_POS) + F.col("__shift") + F.lit(1)).cast("long").alias(id_col), *df.columns)
 
 
 def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:

@@ -23,6 +23,8 @@ their quirks:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,24 @@ def _finish(
 
 
 def user_activity_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
-    """Per member: circles created and joined, charges and first-touch invitees in the hour."""
-    spine = _spine(t.memberships.select("user_id").distinct(), runs)
+    """Per member: circles created and joined, charges and first-touch invitees in the hour.
+
+    Members get their channels before they are repeated for every run, and the
+    few active ones get all their counts in one table: the repeated rows are
+    then dealt out and sorted once less, and share a task with fewer other rows.
+    """
+    own_channel = t.user_info.select("user_id", "reg_from")
+    spine = _spine(t.memberships.select("user_id").distinct().join(own_channel, "user_id", "left"), runs)
     keys = ["run_time", "user_id"]
     invites = A.first_touch_invites(t, runs, first_memberships(t.memberships)).select(
         "run_time", F.col("invite_user_id").alias("user_id"), "invited_users"
     )
-    own_channel = t.user_info.select("user_id", "reg_from")
+    counts = [A.circles_created_by_member(t, runs), A.circles_joined(t, runs), A.charges_by_member(t, runs)]
+    active = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("created_quanzi", "joined_quanzi", "charge_num")])
     joined = (
-        spine.join(A.circles_created_by_member(t, runs), keys, "left")
-        .join(A.circles_joined(t, runs), keys, "left")
-        .join(A.charges_by_member(t, runs), keys, "left")
+        spine.join(active, keys, "left")
         .join(invites, keys, "left")
-        .join(own_channel, "user_id", "left")
         .select(
             "run_time", "user_id", "reg_from",
             _zero("created_quanzi"), _zero("joined_quanzi"), _zero("charge_num"), _zero("invited_users"),
@@ -86,26 +93,22 @@ def user_activity_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFr
 
 
 def owner_activity_report(t: Tables, runs: HourlyRuns, tz: str = "UTC") -> DataFrame:
-    """Per circle owner: live circles created in the hour and invites credited to active owners."""
+    """Per circle owner: live circles created in the hour and invites credited to active owners.
+
+    The few active owners get their invites before they meet the spine: most of
+    its rows have no active owner, and all of a run's would meet in one task.
+    """
     spine = _spine(t.circles.select("create_user_id").distinct(), runs)
-    created = A.circles_created_by_owner(t, runs).select(
-        F.col("run_time").alias("m_run_time"), F.col("create_user_id").alias("active_owner"), "created_quanzi"
-    )
-    invites = A.owner_invites(t, runs).select(
-        "run_time", F.col("invite_user_id").alias("active_owner"), "invited_users"
-    )
-    joined = (
-        spine.join(
-            created,
-            (F.col("run_time") == F.col("m_run_time")) & (F.col("create_user_id") == F.col("active_owner")),
-            "left",
-        )
-        .select("run_time", "create_user_id", "active_owner", "created_quanzi")
-        .join(invites, ["run_time", "active_owner"], "left")
-        .select(
-            "run_time", "active_owner", "create_user_id",
-            _zero("created_quanzi"), _zero("invited_users"),
-        )
+    created = A.circles_created_by_owner(t, runs).withColumnRenamed("create_user_id", "active_owner")
+    invites = A.owner_invites(t, runs).withColumnRenamed("invite_user_id", "active_owner")
+    active = created.join(invites, ["run_time", "active_owner"], "left").withColumnRenamed("run_time", "m_run_time")
+    joined = spine.join(
+        active,
+        (F.col("run_time") == F.col("m_run_time")) & (F.col("create_user_id") == F.col("active_owner")),
+        "left",
+    ).select(
+        "run_time", "active_owner", "create_user_id",
+        _zero("created_quanzi"), _zero("invited_users"),
     )
     order = [F.col("active_owner").asc_nulls_first(), F.col("create_user_id").asc_nulls_first()]
     return _finish(joined, runs, order, ["create_user_id", "created_quanzi", "invited_users"], tz)

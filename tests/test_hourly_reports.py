@@ -7,6 +7,7 @@ from helpers import rows
 
 from ledgerpulse.functions.windows import HourlyRuns
 from ledgerpulse.plans import hourly
+from ledgerpulse.sources.tables import tables_from_rows
 
 RUN = HourlyRuns.single(AS_OF)
 STAMPS = ("02", "1970-01-01", 10000)
@@ -65,3 +66,26 @@ def test_many_runs_equal_single_runs(hand):
             cols = [c for c in single.columns if c != "id"]
             assert rows(part, cols) == rows(single, cols), (name, h)
             assert sorted(r[0] for r in part.select("id").collect()) == list(range(1, single.count() + 1))
+
+
+def test_series_with_missing_and_repeated_keys(spark):
+    """Members without an id, users with two channels, circles without an owner or stored twice."""
+    t = tables_from_rows(spark, {
+        "user_info": [(1, "web", 7000), (1, "ads", 7000), (2, None, 8000), (None, "web", 8000)],
+        "circles": [(100, None, 1, 0, 7000, "x"), (101, 1, 1, 0, 7100, "y"), (101, 1, 1, 0, 7100, "y")],
+        "memberships": [(1, None, 100, None, 0, 7000), (2, 1, 101, 1, 0, 7100), (3, 2, 101, 1, 0, 8000)],
+    })
+    series = HourlyRuns(AS_OF, AS_OF + 3600)
+
+    def found(report):
+        return sorted((r["run_time"], *r[:-3]) for r in report(t, series).collect())
+
+    assert found(hourly.user_activity_report) == [
+        (AS_OF, 1, None, None, 0, 0, 0, 0), (AS_OF, 2, 1, "ads", 1, 1, 0, 1),
+        (AS_OF, 3, 1, "web", 1, 1, 0, 1), (AS_OF, 4, 2, None, 0, 1, 0, 0),
+        (AS_OF + 3600, 1, None, None, 0, 0, 0, 0), (AS_OF + 3600, 2, 1, "ads", 0, 0, 0, 0),
+        (AS_OF + 3600, 3, 1, "web", 0, 0, 0, 0), (AS_OF + 3600, 4, 2, None, 0, 0, 0, 0),
+    ]
+    assert found(hourly.owner_activity_report) == [
+        (AS_OF, 1, None, 0, 0), (AS_OF, 2, 1, 1, 1), (AS_OF + 3600, 1, None, 0, 0), (AS_OF + 3600, 2, 1, 0, 0),
+    ]

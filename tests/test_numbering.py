@@ -58,3 +58,12 @@ def test_ids_restart_in_every_group(spark):
         assert [i for i, _ in pairs] == list(range(1, len(pairs) + 1)), g
         ks = [k for _, k in pairs]
         assert ks == sorted(ks, reverse=True), g
+
+
+def test_numbered_groups_need_no_second_sort(spark):
+    """A writer of one folder per group asks for rows sorted by group: they are."""
+    df = spark.range(1000).selectExpr("IF(id % 7 = 0, NULL, id % 5) AS g", "id AS k")
+    numbered = number_rows(df, [F.col("k").asc()], group_cols=["g"])
+    plan = numbered.sortWithinPartitions("g")._jdf.queryExecution().executedPlan().toString()
+    assert plan.splitlines()[1].startswith("+- Project"), plan
+    assert numbered.filter("g IS NULL").agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, 143, 143)

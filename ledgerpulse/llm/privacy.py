op10_personal_data: search each text once for each kind of span

Symptom: nearly all CPU time went into proposing spans, although few texts hold any.
Evidence: every pattern ran over every text three times, once for the matches and twice for the text between them; 179 of 185 CPU seconds over 0.10 GB of documents went into that stage.
Fix: the matches are taken first, only from texts with a character that the pattern needs, and a text is cut up only where something was found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1157 -> 346 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 86 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8585 -> 1767 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 219 -> 39 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 442 -> 248 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -32,6 +32,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{20,}+",
 }
+#: A character without which a pattern matches nothing.
+NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 #: Words that announce personal data or credentials (English, German, French, Spanish).
@@ -53,10 +55,28 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10 == 0
 
 
+def _searched(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash) with each kind's matches and the pieces of text between them.
+
+    A text is searched once for a kind, and only if it has the character that
+    every match needs; it is cut up only where something was found.
+    """
+    none = F.array().cast("array<string>")
+
+    def found(kind: str) -> Column:
+        matches = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
+        return F.when(F.col("text").contains(NEEDED[kind]), matches).otherwise(none) if kind in NEEDED else F.coalesce(matches, none)
+
+    return documents.select(
+        "doc_id", "text", F.xxhash64("text").alias("text_hash"), *[found(k).alias(f"{k}_found") for k in PATTERNS]
+    ).select(
+        "doc_id", "text_hash", *[f"{k}_found" for k in PATTERNS],
+        *[F.when(F.size(f"{k}_found") > 0, F.split("text", p, -1)).otherwise(none).alias(f"{k}_gaps") for k, p in PATTERNS.items()])
+
+
 def _proposals(kind: str) -> Column:
     """All matches of a kind's pattern, each with what lies between it and the one before."""
-    pattern = PATTERNS[kind]
-    gaps, found = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    gaps, found = F.col(f"{kind}_gaps"), F.col(f"{kind}_found")
     both = F.arrays_zip(gaps.alias("gap"), found.alias("match"), F.slice(gaps, 2, 2**31 - 1).alias("next"))
     return F.transform(both, lambda x, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("place"), F.length(x["gap"]).cast("long").alias("gap"), x["match"].alias("match"),
@@ -71,8 +91,7 @@ def propose_spans(documents: DataFrame) -> DataFrame:
     Rows that repeat an id and text are taken once.
     """
     proposed = (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                         F.explode(F.concat(*[_proposals(k) for k in PATTERNS])).alias("span"))
+        _searched(documents).select("doc_id", "text_hash", F.explode(F.concat(*[_proposals(k) for k in PATTERNS])).alias("span"))
         .select("doc_id", "text_hash", "span.*").filter(F.col("match").isNotNull()).distinct()
     )
     length = F.length("match").cast("long")

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerpulse.llm.privacy import STRICT, find_personal_data, labeler_reliability
+from ledgerpulse.llm.privacy import PATTERNS, STRICT, find_personal_data, labeler_reliability, propose_spans
 
 #: The strict rules in their plain form.
 PLAIN = {
@@ -44,6 +44,15 @@ def test_strict_spans_match_the_plain_rules(spark):
     assert list(PLAIN) == list(STRICT)
 
 
+def test_a_text_is_searched_once_for_each_kind(spark):
+    """Made-up texts without personal data, empty ones and none; the plan names each search and each cut once."""
+    documents = spark.createDataFrame([(1, "a @ b + c . d 5"), (2, ""), (3, None), (None, "@")], "doc_id long, text string")
+    spans = propose_spans(documents)
+    assert spans.count() == 0
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == plan.count("split(text") == len(PATTERNS)
+
+
 def test_unreliable_labelers_lose_weight():
     votes = [((1, 1, 1), 400), ((1, 1, -1), 380), ((-1, -1, 1), 390), ((-1, -1, -1), 410), ((0, 0, 1), 10)]
     truth = labeler_reliability(votes)
